@@ -38,24 +38,35 @@ def prepay_event() -> Column:
     return F.when(code & (F.col("zb_month_idx") == F.col("month_idx")), 1).otherwise(0)
 
 
-def label_prepayments(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``event_prepay`` and ``y_next`` and stop tracking after prepayment.
+def label_columns(rows: DataFrame) -> DataFrame:
+    """Add ``event_prepay``, ``y_next`` and the running event count.
 
     ``y_next`` is the event flag of the loan's next row (0 on its last row).
-    By default a loan is kept up to and including its first event row and any
-    later rows until a second event (running event count <= 1).  With
-    ``strict=True`` only rows before the first event row are kept.
     """
     if "zb_month_idx" in rows.columns:
         event = prepay_event()
     else:
         event = F.when(F.col("zb_code").isin(*PREPAID_CODES), 1).otherwise(0)
     df = rows.withColumn("event_prepay", event.cast("int"))
-    df = df.withColumns(
+    return df.withColumns(
         {
             "y_next": F.lead("event_prepay", 1, 0).over(loan_window()).cast("int"),
             "_events_so_far": F.sum("event_prepay").over(loan_running()),
         }
     )
+
+
+def censor(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Stop tracking loans after prepayment (needs ``label_columns``).
+
+    By default a loan is kept up to and including its first event row and any
+    later rows until a second event (running event count <= 1).  With
+    ``strict=True`` only rows before the first event row are kept.
+    """
     keep = F.col("_events_so_far") == 0 if strict else F.col("_events_so_far") <= 1
     return df.where(keep).drop("_events_so_far")
+
+
+def label_prepayments(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Event flags and next-month labels, censored after prepayment."""
+    return censor(label_columns(rows), strict=strict)
