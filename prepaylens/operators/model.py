@@ -248,7 +248,7 @@ def fit_logit(
     columns: list[tuple[str, Column]],
     c: float = 1.0,
     max_iter: int = 500,
-    tol: float = 1e-9,
+    tol: float = 1e-6,
     balanced: bool = True,
     label: str = "y_next",
 ) -> FitResult:
