@@ -264,3 +264,36 @@ SELECT names.split, CAST(count(s.mi) AS BIGINT) AS n_rows, CAST(coalesce(sum(s.y
   CASE WHEN max(s.mi) IS NOT NULL THEN make_date(max(s.mi) // 12, max(s.mi) % 12 + 1, 1) END AS last_month
 FROM names LEFT JOIN s USING (split) GROUP BY names.split"""
 )
+
+# The 28-column panel in reference SQL, feature names as in the library.
+PANEL_COLUMNS_SQL = (
+    _FEATURE_CTE
+    + """, pf AS (
+  SELECT LOAN_ID AS loan_id, make_date(mi // 12, mi % 12 + 1, 1) AS act_period_dt,
+    printf('%04d-%02d', mi // 12, mi % 12 + 1) AS year_month, rate AS orig_rate, CAST(y_next AS INTEGER) AS y_next,
+    ri AS refi_incentive, 1 / (1 + exp(-2 * (ri - 0.5))) AS refi_incentive_sigmoid, rr AS rate_ratio,
+    CAST(burnout_months AS INTEGER) AS burnout_months, 1 / (1 + burnout_months / 12.0) AS burnout_factor,
+    CAST(age_m AS INTEGER) AS age_m, least(age_m / 30.0, 1.0) AS seasoning_ramp, ltv, cltv AS current_ltv,
+    log_upb AS log_orig_upb, fico, dti_num AS dti, sin(2 * pi() * mon / 12) AS season_sin,
+    cos(2 * pi() * mon / 12) AS season_cos, CAST(CASE WHEN mon IN (6, 7, 8) THEN 1 ELSE 0 END AS INTEGER) AS is_summer,
+    fico * ri AS fico_x_incentive, age_m * ri AS age_x_incentive, log_upb * ri AS upb_x_incentive,
+    CASE WHEN ltv > 0 AND ltv <= 60 THEN 1.0 WHEN ltv <= 70 THEN 2.0 WHEN ltv <= 80 THEN 3.0 WHEN ltv <= 90 THEN 4.0
+         WHEN ltv <= 100 THEN 5.0 WHEN ltv <= 200 THEN 6.0 END AS ltv_bin,
+    CASE WHEN rr > 0 AND rr <= 0.8 THEN 1.0 WHEN rr <= 0.9 THEN 2.0 WHEN rr <= 1.0 THEN 3.0 WHEN rr <= 1.1 THEN 4.0
+         WHEN rr <= 2.0 THEN 5.0 END AS rate_ratio_bin,
+    STATE AS state, PURPOSE AS purpose, CHANNEL AS channel
+  FROM panel
+)
+"""
+)
+
+MODEL_PANEL_SQL = PANEL_COLUMNS_SQL + "SELECT * FROM pf"
+
+RATE_BY_INCENTIVE_DECILE_SQL = (
+    PANEL_COLUMNS_SQL
+    + """, e AS (SELECT list_distinct(quantile_cont(refi_incentive, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]))
+          AS edges FROM pf)
+SELECT CAST(len(list_filter(e.edges, lambda x: x < pf.refi_incentive)) AS INTEGER) AS inc_bin, avg(y_next) AS rate,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM pf, e GROUP BY 1"""
+)

@@ -41,6 +41,7 @@ from prepaylens.operators.pools import cpr_by_month as cpr_by_month_op
 from prepaylens.operators.pools import model_pools, pool_matrix_long
 from prepaylens.operators.prices import monthly_prices
 from prepaylens.operators.stats import histogram, kernel_density, pearson
+from prepaylens.plans.features import PANEL_COLUMNS_SQL
 from prepaylens.plans.panel import build_panel, write_panel
 from prepaylens.session import broadcast_if_small, scratch_path
 from prepaylens.sources.tables import fncl_prices, loan_months, market_rates, scorer_weights, table_path
@@ -339,3 +340,47 @@ SELECT CAST(row_number() OVER (ORDER BY abs(weight) DESC, feature COLLATE C) AS
 FROM scorer_weights WHERE feature <> 'intercept'
 QUALIFY rank <= 15
 """
+
+_NUMERIC_FEATURE_NAMES = [
+    "refi_incentive", "refi_incentive_sigmoid", "rate_ratio", "burnout_months", "burnout_factor", "age_m",
+    "seasoning_ramp", "ltv", "current_ltv", "log_orig_upb", "fico", "dti", "season_sin", "season_cos", "is_summer",
+    "fico_x_incentive", "age_x_incentive", "upb_x_incentive", "ltv_bin", "rate_ratio_bin",
+]
+
+# Frozen scorer in reference SQL: every weighted feature contributes
+# weight * (x - center) / scale, a dummy's x being 1 on its level and 0 otherwise.
+_FROZEN_SQL = (
+    PANEL_COLUMNS_SQL
+    + """, rows AS (SELECT row_number() OVER () AS rid, * FROM pf),
+long AS (
+"""
+    + "\n  UNION ALL ".join(
+        f"SELECT rid, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM rows" for c in _NUMERIC_FEATURE_NAMES
+    )
+    + """
+  UNION ALL SELECT rid, 'state_' || state, 1.0 FROM rows WHERE state IS NOT NULL
+  UNION ALL SELECT rid, 'purpose_' || purpose, 1.0 FROM rows WHERE purpose IS NOT NULL
+  UNION ALL SELECT rid, 'channel_' || channel, 1.0 FROM rows WHERE channel IS NOT NULL
+), w AS (SELECT * FROM scorer_weights WHERE feature <> 'intercept'),
+lin AS (
+  SELECT r.rid, sum(w.weight * (coalesce(l.x, 0.0) - w.center) / w.scale) AS z
+  FROM rows r CROSS JOIN w LEFT JOIN long l ON l.rid = r.rid AND l.feature = w.feature GROUP BY r.rid
+), scored AS (
+  SELECT rows.*, 1 / (1 + exp(-((SELECT coalesce(sum(weight), 0) FROM scorer_weights WHERE feature = 'intercept')
+                                 + lin.z))) AS smm_pred
+  FROM rows JOIN lin USING (rid)
+)
+"""
+)
+
+SCORE_PANEL_FROZEN_SQL = (
+    _FROZEN_SQL + "SELECT loan_id, act_period_dt, year_month, orig_rate, y_next, smm_pred FROM scored"
+)
+
+FROZEN_POOL_CPR_SQL = (
+    _FROZEN_SQL
+    + """SELECT year_month, CAST(round_even(orig_rate * 2, 0) / 2 AS DOUBLE) AS coupon_bucket,
+  avg(smm_pred) AS smm_model, avg(y_next) AS smm_actual, CAST(count(loan_id) AS BIGINT) AS n_loans,
+  100 * (1 - pow(1 - avg(smm_pred), 12)) AS cpr_model, 100 * (1 - pow(1 - avg(y_next), 12)) AS cpr_actual
+FROM scored GROUP BY 1, 2"""
+)
