@@ -328,6 +328,22 @@ def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curve_with_month_mean(curves, "rolling_sharpe")
 
 
+def frozen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relative-value backtest on frozen-scorer pools: reproducible without a fit."""
+    prices = monthly_prices(fncl_prices(spark, data_dir), drop_undated=True)
+    return relative_value_trades(join_prices(frozen_pool_cpr(spark, data_dir), prices))
+
+
+def frozen_relative_value_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coupon and month: signal, position, return and P&L with frozen-scorer model CPR."""
+    return frozen_trades(spark, data_dir)
+
+
+def frozen_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading statistics of the frozen-scorer backtest."""
+    return backtest_stats(frozen_trades(spark, data_dir))
+
+
 def pnl_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram and density of zero-filled P&L."""
     trades = fitted_trades(spark, data_dir).withColumn("pnl_filled", F.coalesce("pnl", F.lit(0.0)))
@@ -384,3 +400,56 @@ FROZEN_POOL_CPR_SQL = (
   100 * (1 - pow(1 - avg(smm_pred), 12)) AS cpr_model, 100 * (1 - pow(1 - avg(y_next), 12)) AS cpr_actual
 FROM scored GROUP BY 1, 2"""
 )
+
+_FROZEN_TRADES_SQL = (
+    _FROZEN_SQL
+    + """, fp AS (
+  SELECT year_month, CAST(round_even(orig_rate * 2, 0) / 2 AS DOUBLE) AS coupon_bucket,
+    avg(smm_pred) AS smm_model, avg(y_next) AS smm_actual, CAST(count(loan_id) AS BIGINT) AS n_loans,
+    100 * (1 - pow(1 - avg(smm_pred), 12)) AS cpr_model, 100 * (1 - pow(1 - avg(y_next), 12)) AS cpr_actual
+  FROM scored GROUP BY 1, 2
+), d AS (
+  SELECT strftime(try_strptime(quote_date, '%m/%d/%Y'), '%Y-%m') AS ym, * EXCLUDE (quote_date) FROM fncl_prices
+), quotes AS (
+  SELECT ym, 2.5 AS cb, fncl_2_5 AS price FROM d UNION ALL SELECT ym, 3.0, fncl_3_0 FROM d
+  UNION ALL SELECT ym, 3.5, fncl_3_5 FROM d UNION ALL SELECT ym, 4.0, fncl_4_0 FROM d
+  UNION ALL SELECT ym, 4.5, fncl_4_5 FROM d UNION ALL SELECT ym, 5.0, fncl_5_0 FROM d
+  UNION ALL SELECT ym, 5.5, fncl_5_5 FROM d UNION ALL SELECT ym, 6.0, fncl_6_0 FROM d
+  UNION ALL SELECT ym, 7.0, fncl_7_0 FROM d
+), mp AS (
+  SELECT ym AS year_month, CAST(cb AS DOUBLE) AS coupon_bucket, avg(price) AS price
+  FROM quotes WHERE price IS NOT NULL AND ym IS NOT NULL GROUP BY 1, 2
+), merged AS (SELECT fp.*, mp.price FROM fp JOIN mp USING (year_month, coupon_bucket)
+), z AS (
+  SELECT *, CASE WHEN stddev_samp(price) OVER (PARTITION BY coupon_bucket) > 0
+    THEN (price - avg(price) OVER (PARTITION BY coupon_bucket)) / stddev_samp(price) OVER (PARTITION BY coupon_bucket)
+    ELSE 0.0 END AS price_z FROM merged
+), s AS (
+  SELECT *, avg(cpr_model) OVER () - 5 * price_z AS cpr_implied_market,
+    price / nullif(lag(price) OVER (PARTITION BY coupon_bucket ORDER BY year_month), 0) - 1 AS price_return FROM z
+), s2 AS (
+  SELECT *, cpr_model - cpr_implied_market AS signal,
+    CAST(CASE WHEN cpr_model - cpr_implied_market < -2 THEN 1 WHEN cpr_model - cpr_implied_market > 2 THEN -1
+              ELSE 0 END AS INTEGER) AS position FROM s
+), t AS (SELECT *, lag(position) OVER (PARTITION BY coupon_bucket ORDER BY year_month) * price_return AS pnl FROM s2
+), tr AS (
+  SELECT *, CASE WHEN pnl IS NOT NULL THEN sum(pnl) OVER (PARTITION BY coupon_bucket ORDER BY year_month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum_pnl FROM t
+)
+"""
+)
+
+FROZEN_RELATIVE_VALUE_TRADES_SQL = (
+    _FROZEN_TRADES_SQL
+    + """SELECT year_month, coupon_bucket, smm_model, smm_actual, n_loans, cpr_model, cpr_actual, price, price_z,
+  cpr_implied_market, signal, position, price_return, pnl, cum_pnl FROM tr"""
+)
+
+FROZEN_BACKTEST_SUMMARY_SQL = (
+    _FROZEN_TRADES_SQL
+    + """SELECT CAST(count_if(position <> 0) AS BIGINT) AS trades, CAST(count_if(pnl > 0) AS BIGINT) AS wins,
+  CASE WHEN count_if(position <> 0) > 0 THEN 100.0 * count_if(pnl > 0) / count_if(position <> 0) END AS win_pct,
+  coalesce(sum(pnl), 0.0) AS total_pnl, avg(pnl) AS mean_pnl,
+  CASE WHEN stddev_samp(pnl) > 0 THEN sqrt(12) * avg(pnl) / stddev_samp(pnl) ELSE 0.0 END AS sharpe
+FROM tr"""
+)
