@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,24 +137,32 @@ def train_moments(train: DataFrame, columns: list[tuple[str, Column]]) -> DataFr
     """Mean and population standard deviation of each design column on ``train``.
 
     ``scale`` is the deviation used to standardise, 1 where the deviation is 0.
-    Computed in one aggregate (partial sums per task) and returned long.
+    The columns are assembled into one vector and summarised by MLlib's
+    ``Summarizer`` (a single tree aggregate); the population variance is the
+    sample variance times (n - 1) / n.  Returned long, one row per column.
     """
-    aggs = []
-    for i, (_, expr) in enumerate(columns):
-        aggs += [F.avg(expr).alias(f"m{i}"), F.stddev_pop(expr).alias(f"s{i}")]
-    one = train.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("sd"),
-                F.when(F.col(f"s{i}") > 0, F.col(f"s{i}")).otherwise(F.lit(1.0)).alias("scale"),
-            )
-            for i, (name, _) in enumerate(columns)
-        ]
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Summarizer
+
+    names = [name for name, _ in columns]
+    if not names:
+        return train.sparkSession.createDataFrame([], "feature string, mean double, sd double, scale double")
+    design = train.select(*[expr.cast("double").alias(f"x{i}") for i, (_, expr) in enumerate(columns)])
+    vec = VectorAssembler(inputCols=[f"x{i}" for i in range(len(names))], outputCol="v", handleInvalid="keep")
+    summary = vec.transform(design).select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s"))
+    one = summary.select(
+        F.col("s.count").alias("n"),
+        vector_to_array(F.col("s.mean")).alias("mean"),
+        vector_to_array(F.col("s.variance")).alias("var"),
+    )
+    pop_sd = F.sqrt(F.col("var")[F.col("i")] * (F.col("n") - 1) / F.col("n"))
+    rows = one.select("n", "mean", "var", F.posexplode(F.array(*[F.lit(n) for n in names])).alias("i", "feature"))
+    return rows.select(
+        "feature",
+        F.when(F.col("n") > 0, F.col("mean")[F.col("i")]).alias("mean"),
+        F.when(F.col("n") > 0, pop_sd).alias("sd"),
+        F.when((F.col("n") > 0) & (pop_sd > 0), pop_sd).otherwise(F.lit(1.0)).alias("scale"),
     )
-    return one.select(F.inline(rows))
 
 
 def class_weights(train: DataFrame, label: str = "y_next") -> DataFrame:
@@ -243,6 +252,154 @@ class FitResult:
         return math.log(self.n_pos / self.n_neg)
 
 
+def _balanced_counts(train: DataFrame, label: str) -> tuple[int, int]:
+    counts = {
+        int(r[label]): int(r["n_rows"])
+        for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows")).collect()
+    }
+    return counts.get(1, 0), counts.get(0, 0)
+
+
+def _standardised(train: DataFrame, columns: list[tuple[str, Column]], moments: dict, label: str,
+                  w_pos: float, w_neg: float) -> DataFrame:
+    std_cols = [
+        ((expr - F.lit(moments[name]["mean"] or 0.0)) / F.lit(moments[name]["scale"])).alias(f"x{i}")
+        for i, (name, expr) in enumerate(columns)
+    ]
+    return train.select(
+        *std_cols,
+        F.col(label).cast("double").alias("label"),
+        F.when(F.col(label) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)).alias("w"),
+    )
+
+
+def _design(train: DataFrame, columns: list[tuple[str, Column]], label: str) -> DataFrame:
+    """Raw design columns x0..x{p-1} and the label as doubles."""
+    return train.select(
+        *[expr.cast("double").alias(f"x{i}") for i, (_, expr) in enumerate(columns)],
+        F.col(label).cast("double").alias("label"),
+    )
+
+
+def _summarise(design: DataFrame, p: int):
+    """One tree aggregate: row count, means and population deviations of x, and the label mean."""
+    import numpy as np
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Summarizer
+
+    cols = [f"x{i}" for i in range(p)] + ["label"]
+    vec = VectorAssembler(inputCols=cols, outputCol="v", handleInvalid="keep").transform(design)
+    row = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
+    n = int(row["count"])
+    mean = row["mean"].toArray()
+    var = row["variance"].toArray() * ((n - 1) / n if n > 0 else 0.0)
+    sd = np.sqrt(np.maximum(var, 0.0))
+    return n, mean[:p], sd[:p], float(mean[p])
+
+
+def _newton_pass(data: DataFrame, beta, p: int, center, scale, w_pos: float, w_neg: float):
+    """One distributed pass: weighted log-loss, gradient and Hessian at ``beta``.
+
+    Rows are standardised with ``center``/``scale`` inside the task.  Each task
+    reduces its Arrow batches to one (gradient, Hessian, loss) vector with
+    NumPy; the per-task vectors are summed by MLlib's tree aggregate, so the
+    driver receives a single vector of (p+1)(p+2)+1 numbers.
+    """
+    import numpy as np
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    names = [f"x{i}" for i in range(p)]
+    b = np.asarray(beta, dtype=float)
+    mu_x, sc_x = np.asarray(center, dtype=float), np.asarray(scale, dtype=float)
+    k = p + 1
+
+    def partials(batches):
+        import pandas as pd
+
+        acc = np.zeros(k + k * k + 1)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.hstack([(pdf[names].to_numpy(dtype=float) - mu_x) / sc_x, np.ones((len(pdf), 1))])
+            y = pdf["label"].to_numpy(dtype=float)
+            s = np.where(y == 1.0, w_pos, w_neg)
+            z = x @ b
+            mu = 1.0 / (1.0 + np.exp(-z))
+            acc[:k] += x.T @ (s * (mu - y))
+            acc[k:k + k * k] += ((x * (s * mu * (1.0 - mu))[:, None]).T @ x).ravel()
+            # log(1 + e^z) - y z, computed stably.
+            acc[-1] += float(np.sum(s * (np.logaddexp(0.0, z) - y * z)))
+        yield pd.DataFrame({"v": [acc.tolist()]})
+
+    parts = data.mapInPandas(partials, "v array<double>")
+    total = parts.select(Summarizer.sum(array_to_vector("v")).alias("t")).first()["t"]
+    arr = total.toArray()
+    return arr[:k], arr[k:k + k * k].reshape(k, k), float(arr[-1])
+
+
+def fit_logit_newton(
+    train: DataFrame,
+    columns: list[tuple[str, Column]],
+    c: float = 1.0,
+    max_iter: int = 50,
+    tol: float = 1e-8,
+    balanced: bool = True,
+    label: str = "y_next",
+) -> FitResult:
+    """Class-balanced L2 logistic regression by Newton's method, one pass per step.
+
+    Minimises ``(1 / S) sum_i s_i logloss_i + |w|^2 / (2 C S)`` with ``S = sum(s)``
+    and an unpenalised intercept: the same optimum as ``0.5 |w|^2 + C sum s_i
+    logloss_i``.  The raw design columns are cached once; one tree aggregate
+    gives the standardising moments and class counts, then each Newton step is
+    one scan of the cache.  With a few dozen columns the Hessian is tiny and
+    about ten steps converge; a step that raises the objective is halved.
+    """
+    import numpy as np
+    from pyspark import StorageLevel
+
+    p = len(columns)
+    data = _design(train, columns, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, center, sd, pos_rate = _summarise(data, p)
+        n_pos = int(round(pos_rate * n))
+        n_neg = n - n_pos
+        if n_pos == 0 or n_neg == 0:
+            raise ValueError("the training split needs both classes to fit a logistic model")
+        scale = np.where(sd > 0, sd, 1.0)
+        w_pos, w_neg = (n / (2.0 * n_pos), n / (2.0 * n_neg)) if balanced else (1.0, 1.0)
+        total_weight = w_pos * n_pos + w_neg * n_neg
+        pen = np.full(p + 1, 1.0 / (c * total_weight))
+        pen[-1] = 0.0
+        beta = np.zeros(p + 1)
+        prev_obj, prev_beta, step = None, None, None
+        iterations = 0
+        for iterations in range(1, max_iter + 1):
+            g, h, loss = _newton_pass(data, beta, p, center, scale, w_pos, w_neg)
+            obj = loss / total_weight + 0.5 * float(np.sum(pen * beta * beta))
+            if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
+                step = step / 2.0
+                beta = prev_beta - step
+                if np.abs(step).max() < tol:
+                    beta = prev_beta
+                    break
+                continue
+            grad = g / total_weight + pen * beta
+            hess = h / total_weight + np.diag(pen)
+            step = np.linalg.solve(hess, grad)
+            prev_obj, prev_beta = obj, beta
+            beta = beta - step
+            if np.abs(step).max() < tol:
+                break
+    finally:
+        data.unpersist()
+    terms = tuple(
+        (name, float(wt), float(m), float(sc)) for (name, _), wt, m, sc in zip(columns, beta[:p], center, scale)
+    )
+    return FitResult(LinearScorer(float(beta[-1]), terms), n, n_pos, n_neg, iterations)
+
+
 def fit_logit(
     train: DataFrame,
     columns: list[tuple[str, Column]],
@@ -251,36 +408,30 @@ def fit_logit(
     tol: float = 1e-6,
     balanced: bool = True,
     label: str = "y_next",
+    solver: str = "newton",
 ) -> FitResult:
     """Class-balanced L2 logistic regression on standardised design columns.
 
     Minimises ``0.5 |w|^2 + C * sum_i s_i * logloss_i`` (unpenalised intercept),
-    with ``s_i = n / (2 n_class)`` when ``balanced``.  MLlib minimises the
-    weight-normalised loss plus ``regParam / 2 |w|^2``; dividing the objective by
+    with ``s_i = n / (2 n_class)`` when ``balanced``.  ``solver="newton"`` uses
+    :func:`fit_logit_newton`; ``solver="lbfgs"`` uses MLlib, which minimises the
+    weight-normalised loss plus ``regParam / 2 |w|^2``: dividing the objective by
     ``C * sum(s)`` makes the two identical with ``regParam = 1 / (C * sum(s))``.
     Standardisation is done here with population moments, so MLlib's own is off.
     """
+    if solver == "newton":
+        return fit_logit_newton(train, columns, c=c, balanced=balanced, label=label)
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
     moments = {r["feature"]: r for r in train_moments(train, columns).collect()}
-    counts = {int(r[label]): int(r["n_rows"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows")).collect()}
-    n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
+    n_pos, n_neg = _balanced_counts(train, label)
     n = n_pos + n_neg
     if n_pos == 0 or n_neg == 0:
         raise ValueError("the training split needs both classes to fit a logistic model")
     w_pos, w_neg = (n / (2.0 * n_pos), n / (2.0 * n_neg)) if balanced else (1.0, 1.0)
     total_weight = w_pos * n_pos + w_neg * n_neg
-
-    std_cols = [
-        ((expr - F.lit(moments[name]["mean"] or 0.0)) / F.lit(moments[name]["scale"])).alias(f"x{i}")
-        for i, (name, expr) in enumerate(columns)
-    ]
-    data = train.select(
-        *std_cols,
-        F.col(label).cast("double").alias("label"),
-        F.when(F.col(label) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)).alias("w"),
-    )
+    data = _standardised(train, columns, moments, label, w_pos, w_neg)
     assembled = VectorAssembler(inputCols=[f"x{i}" for i in range(len(columns))], outputCol="features").transform(data)
     lr = LogisticRegression(
         featuresCol="features",

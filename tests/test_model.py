@@ -52,12 +52,16 @@ def _newton(X, y, s, c):
     return beta
 
 
-def test_fit_matches_newton_solution(spark):
+import pytest
+
+
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_fit_matches_newton_solution(spark, solver):
     panel = _panel(spark)
     levels = dummy_levels(panel)
     assert levels == {"state": ["TX"], "purpose": [], "channel": []}
     cols = design_columns(levels)
-    fit = fit_logit(panel, cols, c=1.0, tol=1e-12, max_iter=1000)
+    fit = fit_logit(panel, cols, c=1.0, tol=1e-12, max_iter=1000, solver=solver)
     pdf = panel.select(*[e.alias(n) for n, e in cols], "y_next").toPandas()
     X = pdf[[n for n, _ in cols]].to_numpy()
     mean, sd = X.mean(axis=0), X.std(axis=0)
@@ -68,7 +72,7 @@ def test_fit_matches_newton_solution(spark):
     s = np.where(y == 1, n / (2 * npos), n / (2 * (n - npos)))
     beta = _newton(Xs, y, s, 1.0)
     got = np.array([t[1] for t in fit.scorer.terms] + [fit.scorer.intercept])
-    assert np.abs(got - beta).max() < 1e-4
+    assert np.abs(got - beta).max() < (1e-8 if solver == "newton" else 1e-4)
     assert fit.n_pos == int(npos)
 
 
