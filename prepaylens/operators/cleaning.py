@@ -77,13 +77,26 @@ def is_fixed_rate(product: str = "PRODUCT") -> F.Column:
     return F.upper(F.col(product)) == "FRM"
 
 
-def fixed_rate_rows(tape: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def require_columns(df: DataFrame, columns: Sequence[str], what: str = "table") -> DataFrame:
+    """Return ``df`` unchanged, or raise ValueError naming the missing columns."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks required columns {missing}")
+    return df
+
+
+def fixed_rate_rows(
+    tape: DataFrame, columns: Sequence[str] | None = None, term: int | None = None
+) -> DataFrame:
     """Distinct fixed-rate tape rows, projected to ``columns`` (delivered names).
 
     ``columns`` must keep LOAN_ID and ACT_PERIOD.  When the tape has no PRODUCT
-    column every row is taken as fixed rate.
+    column every row is taken as fixed rate.  ``term`` optionally keeps only
+    loans of that original term in months (e.g. 360 for 30-year loans).
     """
     df = tape.where(is_fixed_rate()) if "PRODUCT" in tape.columns else tape
+    if term is not None:
+        df = df.where(decimal_number("ORIG_TERM") == float(term))
     if columns is not None:
         missing = {"LOAN_ID", "ACT_PERIOD"} - set(columns)
         if missing:
@@ -100,10 +113,8 @@ def parse_rows(df: DataFrame) -> DataFrame:
     month as ``year * 12 + month - 1``), ``act_period_dt``, ``year_month``,
     ``zb_month_idx`` and ``zb_date_dt`` where their sources exist.
     """
-    df = harmonise_columns(df)
+    df = require_columns(harmonise_columns(df), ["act_period"], "the tape (ACT_PERIOD)")
     cols = set(df.columns)
-    if "act_period" not in cols:
-        raise ValueError("the tape has no reporting-period column (ACT_PERIOD)")
     new = {c: decimal_number(c) for c in NUMERIC_COLUMNS if c in cols}
     new["month_idx"] = month_index("act_period")
     if "zb_date" in cols:
@@ -121,6 +132,14 @@ def parse_rows(df: DataFrame) -> DataFrame:
     return df.withColumns(derived)
 
 
+def panel_summary(df: DataFrame, by: Sequence[str], label: str = "y_next") -> DataFrame:
+    """Row count and mean label per group: a stage summary of a (labelled) table."""
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    if label in df.columns:
+        aggs.append(F.avg(label).alias("prepay_rate"))
+    return df.groupBy(*by).agg(*aggs)
+
+
 def clean_tape(tape: DataFrame) -> DataFrame:
     """Typed, de-duplicated fixed-rate loan-months in the library's layout."""
     raw = [c for c in tape.columns if c != "PRODUCT"]

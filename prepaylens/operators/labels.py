@@ -52,21 +52,26 @@ def label_columns(rows: DataFrame) -> DataFrame:
         {
             "y_next": F.lead("event_prepay", 1, 0).over(loan_window()).cast("int"),
             "_events_so_far": F.sum("event_prepay").over(loan_running()),
+            "_has_next": F.lead(F.lit(1)).over(loan_window()).isNotNull(),
         }
     )
 
 
-def censor(df: DataFrame, strict: bool = False) -> DataFrame:
+def censor(df: DataFrame, strict: bool = False, drop_last: bool = False) -> DataFrame:
     """Stop tracking loans after prepayment (needs ``label_columns``).
 
     By default a loan is kept up to and including its first event row and any
     later rows until a second event (running event count <= 1).  With
-    ``strict=True`` only rows before the first event row are kept.
+    ``strict=True`` only rows before the first event row are kept.  A loan's
+    last row is labelled 0 although its next month is unknown; ``drop_last``
+    leaves those rows out.
     """
     keep = F.col("_events_so_far") == 0 if strict else F.col("_events_so_far") <= 1
-    return df.where(keep).drop("_events_so_far")
+    if drop_last:
+        keep = keep & F.col("_has_next")
+    return df.where(keep).drop("_events_so_far", "_has_next")
 
 
-def label_prepayments(rows: DataFrame, strict: bool = False) -> DataFrame:
+def label_prepayments(rows: DataFrame, strict: bool = False, drop_last: bool = False) -> DataFrame:
     """Event flags and next-month labels, censored after prepayment."""
-    return censor(label_columns(rows), strict=strict)
+    return censor(label_columns(rows), strict=strict, drop_last=drop_last)

@@ -75,3 +75,18 @@ def sample_per_group(df: DataFrame, group: str, fraction: float = 0.03, seed: in
     prior = F.sum("_c").over(order) - F.col("_c")
     taken = at_edge.withColumn("_take", F.least(F.col("_c"), F.greatest(F.lit(0), F.col("_left") - prior)))
     return below.unionByName(_replicate(taken, "_take", "_h").select(*cols))
+
+
+def sample_loans(df: DataFrame, group: str, loan: str = "LOAN_ID", fraction: float = 0.03, seed: int = 42) -> DataFrame:
+    """All rows of a seeded sample of loans: exactly ``round(fraction * loans_g)`` per group.
+
+    A loan belongs to the first group it appears in (its rows can straddle
+    quarters).  Sampling whole loans keeps each sampled loan's monthly history
+    intact, so next-month labels, age and burnout stay what they are on the
+    full tape.
+    """
+    if fraction >= 1:
+        return df
+    loans = df.groupBy(loan).agg(F.min(group).alias(group))
+    picked = sample_per_group(loans, group, fraction, seed).select(loan)
+    return df.join(picked, loan, "left_semi")

@@ -105,6 +105,16 @@ def read_tape(spark: SparkSession, tape_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string") for c in TAPE_COLUMNS])
 
 
+def union_quarters(tapes: Sequence[DataFrame]) -> DataFrame:
+    """Stack quarterly tapes by column name, keeping repeats; absent columns are NULL."""
+    if not tapes:
+        raise ValueError("no quarterly tapes to combine")
+    out = tapes[0]
+    for t in tapes[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
 def load_quarters(tape: DataFrame, quarters: Sequence[str] = DEFAULT_QUARTERS) -> DataFrame:
     """Rows of the listed quarters, repeats kept; fails when none of them has rows.
 
