@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepaylens.functions import coupon_bucket, smm_to_cpr, year_month_key
+from prepaylens.session import cut_lineage
 
 
 def actual_pools(labelled: DataFrame) -> DataFrame:
@@ -67,10 +68,11 @@ def _coupon_label(c: float) -> str:
 def pivot_pools(pools: DataFrame, value: str) -> DataFrame:
     """Month x coupon matrix of ``value``: one row per month, one column per coupon.
 
-    Coupon columns are named ``c_<a>_<b>`` (``c_5_5`` for 5.5).  The list of
-    coupons is read first (a handful of values) so the pivot needs no second
-    pass to discover them.  Absent pools are NULL.
+    Coupon columns are named ``c_<a>_<b>`` (``c_5_5`` for 5.5).  The pool table
+    (months x coupons) is checkpointed first, so reading the list of coupons
+    and pivoting do not compute it twice.  Absent pools are NULL.
     """
+    pools = cut_lineage(pools.select("year_month", "coupon_bucket", value))
     coupons = sorted(
         r[0] for r in pools.select("coupon_bucket").distinct().collect() if r[0] is not None
     )

@@ -43,7 +43,7 @@ from prepaylens.operators.prices import monthly_prices
 from prepaylens.operators.stats import histogram, kernel_density, pearson
 from prepaylens.plans.features import PANEL_COLUMNS_SQL
 from prepaylens.plans.panel import build_panel, write_panel
-from prepaylens.session import broadcast_if_small, scratch_path
+from prepaylens.session import broadcast_if_small, cut_lineage, scratch_path
 from prepaylens.sources.tables import fncl_prices, loan_months, market_rates, scorer_weights, table_path
 
 
@@ -267,7 +267,9 @@ def cpr_error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_cpr_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month x coupon matrices of model CPR and residual (model minus actual), long form."""
-    pools = fitted_pools(spark, data_dir).withColumn("cpr_error", F.col("cpr_model") - F.col("cpr_actual"))
+    pools = cut_lineage(
+        fitted_pools(spark, data_dir).withColumn("cpr_error", F.col("cpr_model") - F.col("cpr_actual"))
+    )
     model = pool_matrix_long(pools, "cpr_model")
     resid = pool_matrix_long(pools, "cpr_error")
     return model.join(resid, ["year_month", "coupon_bucket"], "inner")
