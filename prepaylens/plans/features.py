@@ -120,6 +120,59 @@ def rate_by_incentive_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile_bin_rates(lazy_panel(spark, data_dir), "refi_incentive", "y_next", "inc_bin")
 
 
+INCENTIVE_BUCKET = 0.25
+
+
+def incentive_s_curve(spark: SparkSession, data_dir: str, width: float = INCENTIVE_BUCKET) -> DataFrame:
+    """Actual prepayment by refinancing-incentive bucket: the prepayment S-curve.
+
+    Panel rows are grouped into left-closed incentive buckets of ``width``
+    percentage points; each bucket reports its next-month prepayment rate,
+    annualised CPR, rows and events.
+    """
+    from prepaylens.functions import smm_to_cpr
+
+    panel = lazy_panel(spark, data_dir)
+    bucket = (F.floor(F.col("refi_incentive") / width) * width).cast("double")
+    agg = panel.groupBy(bucket.alias("incentive_bucket")).agg(
+        F.avg("y_next").alias("smm_actual"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("y_next").cast("long").alias("n_events"),
+    )
+    return agg.select("incentive_bucket", "smm_actual", smm_to_cpr("smm_actual").alias("cpr_actual"), "n_rows", "n_events")
+
+
+def panel_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, minimum and maximum of each numeric model feature on the panel.
+
+    A delivery check before fitting: one tree aggregate over the panel.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    from prepaylens.operators.features import NUMERIC_FEATURES
+
+    panel = lazy_panel(spark, data_dir).select(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
+    vec = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="v", handleInvalid="keep").transform(panel)
+    s = vec.select(Summarizer.metrics("count", "mean", "min", "max").summary(F.col("v")).alias("s"))
+    one = s.select(
+        F.col("s.count").alias("n"),
+        vector_to_array("s.mean").alias("mean"),
+        vector_to_array("s.min").alias("mn"),
+        vector_to_array("s.max").alias("mx"),
+    )
+    rows = one.select("*", F.posexplode(F.array(*[F.lit(c) for c in NUMERIC_FEATURES])).alias("i", "feature"))
+    has = F.col("n") > 0
+    return rows.select(
+        "feature",
+        F.col("n").cast("long").alias("n_rows"),
+        F.when(has, F.col("mean")[F.col("i")]).alias("mean"),
+        F.when(has, F.col("mn")[F.col("i")]).alias("min"),
+        F.when(has, F.col("mx")[F.col("i")]).alias("max"),
+    )
+
+
 def approx_ltv_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate decile edges of original LTV over all fixed-rate loan-months."""
     rows = fixed_rate_rows(loan_months(spark, data_dir), ["LOAN_ID", "ACT_PERIOD", "OLTV"])
@@ -297,3 +350,23 @@ SELECT CAST(len(list_filter(e.edges, lambda x: x < pf.refi_incentive)) AS INTEGE
        CAST(count(*) AS BIGINT) AS n_rows
 FROM pf, e GROUP BY 1"""
 )
+
+INCENTIVE_S_CURVE_SQL = (
+    PANEL_COLUMNS_SQL
+    + """SELECT CAST(floor(refi_incentive / 0.25) * 0.25 AS DOUBLE) AS incentive_bucket, avg(y_next) AS smm_actual,
+  100 * (1 - pow(1 - avg(y_next), 12)) AS cpr_actual, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(sum(y_next) AS BIGINT) AS n_events
+FROM pf GROUP BY 1"""
+)
+
+_SUMMARY_FEATURES = [
+    "refi_incentive", "refi_incentive_sigmoid", "rate_ratio", "burnout_months", "burnout_factor", "age_m",
+    "seasoning_ramp", "ltv", "current_ltv", "log_orig_upb", "fico", "dti", "season_sin", "season_cos", "is_summer",
+    "fico_x_incentive", "age_x_incentive", "upb_x_incentive", "ltv_bin", "rate_ratio_bin",
+]
+
+PANEL_FEATURE_SUMMARY_SQL = PANEL_COLUMNS_SQL + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST(count(*) AS BIGINT) AS n_rows, avg({c}) AS mean, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM pf"
+    for c in _SUMMARY_FEATURES
+)
