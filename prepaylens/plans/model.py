@@ -9,7 +9,6 @@ data folder, since the fit is a pure function of the input files.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,16 +56,20 @@ class ModelRun:
 _RUNS: dict[tuple, ModelRun] = {}
 
 
+def _path_stamp(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of a file or folder on any Hadoop file system."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return (path, None, None)
+    summary = fs.getContentSummary(hpath)
+    return (path, int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
+
+
 def _input_key(spark: SparkSession, data_dir: str) -> tuple:
-    stamp = []
-    for name in ("loan_months", "market_rates"):
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            stamp.append((path, st.st_mtime_ns, st.st_size))
-        except OSError:
-            stamp.append((path, None, None))
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stamp))
+    stamp = tuple(_path_stamp(spark, table_path(data_dir, name)) for name in ("loan_months", "market_rates"))
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), stamp)
 
 
 def model_run(spark: SparkSession, data_dir: str, c: float = 1.0) -> ModelRun:
