@@ -88,7 +88,7 @@ def quarter_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their own names) for the jobs
+# Expected-result SQL (DuckDB, tables as views under their own names) for the jobs
 # above.  The common part reads the reporting month with the same rules as the
 # library: pad to six characters, take the first six, MM 01-12 and a year.
 _MONTH_SQL = (

@@ -180,7 +180,7 @@ def approx_ltv_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(vals, "ltv")
 
 
-# Reference SQL (DuckDB).  Feature rows: distinct fixed-rate rows with a valid
+# Expected-result SQL (DuckDB).  Feature rows: distinct fixed-rate rows with a valid
 # month, with the as-of market rate and the row-wise features.
 _FEATURE_CTE = f"""
 WITH frm AS (
@@ -318,7 +318,7 @@ SELECT names.split, CAST(count(s.mi) AS BIGINT) AS n_rows, CAST(coalesce(sum(s.y
 FROM names LEFT JOIN s USING (split) GROUP BY names.split"""
 )
 
-# The 28-column panel in reference SQL, feature names as in the library.
+# The 28-column panel in expected-result SQL, feature names as in the library.
 PANEL_COLUMNS_SQL = (
     _FEATURE_CTE
     + """, pf AS (

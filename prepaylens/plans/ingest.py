@@ -27,7 +27,7 @@ def sample_tape(spark: SparkSession, data_dir: str, fraction: float = 0.03, seed
     return sample_per_group(loan_months(spark, data_dir), "quarter", fraction, seed)
 
 
-# Reference SQL (DuckDB): the same parse of raw lines.
+# Expected-result SQL (DuckDB): the same parse of raw lines.
 _FIELD = (
     "CASE WHEN len(f) > {p} AND f[{q}] NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A') "
     "THEN f[{q}] END AS {name}"

@@ -62,7 +62,7 @@ def note_rate_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return kernel_density(_note_rates(spark, data_dir), "rate", 200)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _SCORED_SQL = LABELLED_ROWS_SQL + """, sc AS (SELECT rate AS s, y_next AS y FROM kept WHERE rate IS NOT NULL),
 c AS (SELECT s, count_if(y = 1) AS pos, count_if(y <> 1) AS neg FROM sc GROUP BY 1),
 cum AS (SELECT *, sum(pos) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS cp,

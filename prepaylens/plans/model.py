@@ -355,7 +355,7 @@ def pnl_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution(trades, "pnl_filled")
 
 
-# Reference SQL (DuckDB) for the frozen scorer's ranking.
+# Expected-result SQL (DuckDB) for the frozen scorer's ranking.
 TOP_WEIGHTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY abs(weight) DESC, feature COLLATE C) AS INTEGER) AS rank, feature, weight
 FROM scorer_weights WHERE feature <> 'intercept'
@@ -368,7 +368,7 @@ _NUMERIC_FEATURE_NAMES = [
     "fico_x_incentive", "age_x_incentive", "upb_x_incentive", "ltv_bin", "rate_ratio_bin",
 ]
 
-# Frozen scorer in reference SQL: every weighted feature contributes
+# Frozen scorer in expected-result SQL: every weighted feature contributes
 # weight * (x - center) / scale, a dummy's x being 1 on its level and 0 otherwise.
 _FROZEN_SQL = (
     PANEL_COLUMNS_SQL

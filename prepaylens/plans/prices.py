@@ -72,7 +72,7 @@ def portfolio_curves_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_curves(standin_trades(spark, data_dir))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _PRICES_LONG_SQL = """
 WITH d AS (
   SELECT strftime(try_strptime(quote_date, '%m/%d/%Y'), '%Y-%m') AS year_month, * EXCLUDE (quote_date)
