@@ -1,6 +1,5 @@
 """Labels and features on small made-up loans, including dirty rows."""
 
-from pyspark.sql import functions as F
 
 from prepaylens.operators.cleaning import fixed_rate_rows, parse_rows
 from prepaylens.operators.features import loan_history, rate_incentive, row_features
