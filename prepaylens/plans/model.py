@@ -458,3 +458,43 @@ FROZEN_BACKTEST_SUMMARY_SQL = (
   CASE WHEN stddev_samp(pnl) > 0 THEN sqrt(12) * avg(pnl) / stddev_samp(pnl) ELSE 0.0 END AS sharpe
 FROM tr"""
 )
+
+# Training rows: panel months at or before the 0.8 quantile of months.
+_TRAIN_SQL = (
+    PANEL_COLUMNS_SQL
+    + """, cut AS (SELECT quantile_cont(year(act_period_dt) * 12 + month(act_period_dt) - 1, 0.8) AS c FROM pf),
+tr AS (SELECT pf.* FROM pf, cut WHERE year(act_period_dt) * 12 + month(act_period_dt) - 1 <= cut.c)
+"""
+)
+
+TRAIN_MOMENTS_SQL = (
+    _TRAIN_SQL
+    + """, nums AS (
+"""
+    + "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS feature, avg(CAST({c} AS DOUBLE)) AS mean, stddev_pop(CAST({c} AS DOUBLE)) AS sd FROM tr"
+        for c in _NUMERIC_FEATURE_NAMES
+    )
+    + """
+), lv AS (
+  SELECT 'state' AS col, state AS level FROM pf WHERE state IS NOT NULL
+  UNION SELECT 'purpose', purpose FROM pf WHERE purpose IS NOT NULL
+  UNION SELECT 'channel', channel FROM pf WHERE channel IS NOT NULL
+), ref AS (SELECT col, min(level COLLATE C) AS r FROM lv GROUP BY col
+), dummies AS (
+  SELECT lv.col || '_' || lv.level AS feature,
+    CASE WHEN lv.col = 'state' THEN t.state WHEN lv.col = 'purpose' THEN t.purpose ELSE t.channel END = lv.level AS hit
+  FROM lv JOIN ref ON ref.col = lv.col AND lv.level <> ref.r CROSS JOIN tr t
+), dums AS (
+  SELECT feature, avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS mean,
+         stddev_pop(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS sd FROM dummies GROUP BY feature
+)
+SELECT feature, mean, sd, CASE WHEN sd > 0 THEN sd ELSE 1.0 END AS scale FROM (SELECT * FROM nums UNION ALL SELECT * FROM dums)"""
+)
+
+CLASS_WEIGHTS_SQL = (
+    _TRAIN_SQL
+    + """SELECT CAST(y_next AS INTEGER) AS y_next, CAST(count(*) AS BIGINT) AS n_rows,
+  (SELECT count(*) FROM tr) / ((SELECT count(DISTINCT y_next) FROM tr) * CAST(count(*) AS DOUBLE)) AS weight
+FROM tr GROUP BY y_next"""
+)
