@@ -46,6 +46,12 @@ from prepaylens.session import broadcast_if_small, cut_lineage, scratch_path
 from prepaylens.sources.tables import fncl_prices, loan_months, market_rates, scorer_weights, table_path
 
 
+@dataclass(frozen=True)
+class PreparedPanel:
+    panel_path: str
+    levels: dict[str, list[str]]
+
+
 @dataclass(frozen=True)
 class ModelRun:
     panel_path: str
@@ -53,6 +59,7 @@ class ModelRun:
     fit: FitResult
 
 
+_PANELS: dict[tuple, PreparedPanel] = {}
 _RUNS: dict[tuple, ModelRun] = {}
 
 
@@ -72,17 +79,25 @@ def _input_key(spark: SparkSession, data_dir: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), stamp)
 
 
+def prepared_panel(spark: SparkSession, data_dir: str) -> PreparedPanel:
+    """The written model panel and its category levels for a data folder."""
+    key = _input_key(spark, data_dir)
+    if key not in _PANELS:
+        path = scratch_path(spark, "model_panel")
+        panel = write_panel(build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir)), path)
+        _PANELS[key] = PreparedPanel(path, dummy_levels(panel))
+    return _PANELS[key]
+
+
 def model_run(spark: SparkSession, data_dir: str, c: float = 1.0) -> ModelRun:
     """Panel, category levels and the class-balanced logistic fit for a data folder."""
     key = _input_key(spark, data_dir) + (c,)
     if key in _RUNS:
         return _RUNS[key]
-    path = scratch_path(spark, "model_panel")
-    panel = write_panel(build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir)), path)
-    levels = dummy_levels(panel)
-    train = with_split(panel).where(F.col("is_train"))
-    fit = fit_logit(train, design_columns(levels), c=c)
-    run = ModelRun(path, levels, fit)
+    prep = prepared_panel(spark, data_dir)
+    train = with_split(spark.read.parquet(prep.panel_path)).where(F.col("is_train"))
+    fit = fit_logit(train, design_columns(prep.levels), c=c)
+    run = ModelRun(prep.panel_path, prep.levels, fit)
     _RUNS[key] = run
     return run
 
@@ -135,15 +150,15 @@ def frozen_pool_cpr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and population deviation of every design column."""
-    run = model_run(spark, data_dir)
-    train = with_split(_panel(spark, run)).where(F.col("is_train"))
-    return train_moments_op(train, design_columns(run.levels))
+    prep = prepared_panel(spark, data_dir)
+    train = with_split(spark.read.parquet(prep.panel_path)).where(F.col("is_train"))
+    return train_moments_op(train, design_columns(prep.levels))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the training rows."""
-    run = model_run(spark, data_dir)
-    train = with_split(_panel(spark, run)).where(F.col("is_train"))
+    prep = prepared_panel(spark, data_dir)
+    train = with_split(spark.read.parquet(prep.panel_path)).where(F.col("is_train"))
     return class_weights_op(train)
 
 
