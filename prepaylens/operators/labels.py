@@ -42,7 +42,9 @@ def label_columns(rows: DataFrame) -> DataFrame:
     """Add ``event_prepay``, ``y_next`` and the running event count.
 
     ``y_next`` is the event flag of the loan's next row (0 on its last row).
+    Rows without a loan id belong to no loan and are left out.
     """
+    rows = rows.where(F.col("loan_id").isNotNull())
     if "zb_month_idx" in rows.columns:
         event = prepay_event()
     else:

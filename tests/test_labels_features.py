@@ -120,3 +120,8 @@ def test_current_ltv_edges(spark):
     assert got["2"]["current_ltv"] is None
     assert abs(got["3"]["current_ltv"] - 40.0) < 1e-9
     assert got["4"]["log_orig_upb"] is None
+
+
+def test_rows_without_loan_id_are_dropped(spark):
+    rows = [{"LOAN_ID": None, "ACT_PERIOD": "012022"}, {"LOAN_ID": "7", "ACT_PERIOD": "012022"}]
+    assert [r["loan_id"] for r in labelled(tape(spark, rows)).collect()] == ["7"]
