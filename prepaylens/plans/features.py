@@ -86,7 +86,10 @@ def model_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lazy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir))
+    """The data folder's model panel (written once per application and read back)."""
+    from prepaylens.plans.panel import prepared_panel
+
+    return spark.read.parquet(prepared_panel(spark, data_dir).panel_path)
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

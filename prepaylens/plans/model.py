@@ -41,15 +41,9 @@ from prepaylens.operators.pools import model_pools, pool_matrix_long
 from prepaylens.operators.prices import monthly_prices
 from prepaylens.operators.stats import histogram, kernel_density, pearson
 from prepaylens.plans.features import PANEL_COLUMNS_SQL
-from prepaylens.plans.panel import build_panel, write_panel
-from prepaylens.session import broadcast_if_small, cut_lineage, scratch_path
-from prepaylens.sources.tables import fncl_prices, loan_months, market_rates, scorer_weights, table_path
-
-
-@dataclass(frozen=True)
-class PreparedPanel:
-    panel_path: str
-    levels: dict[str, list[str]]
+from prepaylens.plans.panel import input_key, prepared_panel
+from prepaylens.session import broadcast_if_small, cut_lineage
+from prepaylens.sources.tables import fncl_prices, scorer_weights
 
 
 @dataclass(frozen=True)
@@ -59,39 +53,12 @@ class ModelRun:
     fit: FitResult
 
 
-_PANELS: dict[tuple, PreparedPanel] = {}
 _RUNS: dict[tuple, ModelRun] = {}
 
 
-def _path_stamp(spark: SparkSession, path: str) -> tuple:
-    """(path, modification time, length) of a file or folder on any Hadoop file system."""
-    sc = spark.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return (path, None, None)
-    summary = fs.getContentSummary(hpath)
-    return (path, int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
-
-
-def _input_key(spark: SparkSession, data_dir: str) -> tuple:
-    stamp = tuple(_path_stamp(spark, table_path(data_dir, name)) for name in ("loan_months", "market_rates"))
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), stamp)
-
-
-def prepared_panel(spark: SparkSession, data_dir: str) -> PreparedPanel:
-    """The written model panel and its category levels for a data folder."""
-    key = _input_key(spark, data_dir)
-    if key not in _PANELS:
-        path = scratch_path(spark, "model_panel")
-        panel = write_panel(build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir)), path)
-        _PANELS[key] = PreparedPanel(path, dummy_levels(panel))
-    return _PANELS[key]
-
-
 def model_run(spark: SparkSession, data_dir: str, c: float = 1.0) -> ModelRun:
     """Panel, category levels and the class-balanced logistic fit for a data folder."""
-    key = _input_key(spark, data_dir) + (c,)
+    key = input_key(spark, data_dir) + (c,)
     if key in _RUNS:
         return _RUNS[key]
     prep = prepared_panel(spark, data_dir)
@@ -120,7 +87,7 @@ def _frozen_scorer(spark: SparkSession, data_dir: str) -> LinearScorer:
 
 
 def _lazy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir))
+    return spark.read.parquet(prepared_panel(spark, data_dir).panel_path)
 
 
 # ---------------------------------------------------------------- frozen scorer

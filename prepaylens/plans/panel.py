@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from prepaylens.operators.features import loan_history, rate_incentive, row_feat
 from prepaylens.operators.labels import censor, label_columns
 from prepaylens.operators.market import attach_market_rate, rate_lookup
 from prepaylens.session import scratch_path
-from prepaylens.sources.tables import loan_months, market_rates
+from prepaylens.sources.tables import loan_months, market_rates, table_path
 
 # Delivered columns the panel is built from.
 PANEL_SOURCE_COLUMNS = [
@@ -55,7 +57,43 @@ def write_panel(panel: DataFrame, path: str) -> DataFrame:
     return panel.sparkSession.read.parquet(path)
 
 
-def materialised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the panel from a data folder and persist it below the checkpoint root."""
-    panel = build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir))
-    return write_panel(panel, scratch_path(spark, "model_panel"))
+@dataclass(frozen=True)
+class PreparedPanel:
+    panel_path: str
+    levels: dict[str, list[str]]
+
+
+_PANELS: dict[tuple, PreparedPanel] = {}
+
+
+def _path_stamp(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, bytes, files) of a file or folder on any Hadoop file system."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return (path, None, None, None)
+    summary = fs.getContentSummary(hpath)
+    return (path, int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
+
+
+def input_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Identity of a panel's inputs: the application, the folder and the input files' stamps."""
+    stamp = tuple(_path_stamp(spark, table_path(data_dir, name)) for name in ("loan_months", "market_rates"))
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), stamp)
+
+
+def prepared_panel(spark: SparkSession, data_dir: str) -> PreparedPanel:
+    """The model panel of a data folder, written once per application, and its category levels.
+
+    Jobs that profile, score or fit the panel read the written copy; it is
+    rebuilt when the input files change.
+    """
+    from prepaylens.operators.model import dummy_levels
+
+    key = input_key(spark, data_dir)
+    if key not in _PANELS:
+        path = scratch_path(spark, "model_panel")
+        panel = write_panel(build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir)), path)
+        _PANELS[key] = PreparedPanel(path, dummy_levels(panel))
+    return _PANELS[key]

@@ -26,7 +26,11 @@ def test_panel_shuffles_once_on_loan(spark, sf_small):
 
 
 def test_scan_reads_only_needed_columns(spark, sf_small):
-    text = plan(actual.actual_pool_cpr(spark, sf_small))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        text = plan(actual.actual_pool_cpr(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", text)
     assert scans, text
     cols = {c.split("#")[0] for c in scans[0].split(",")}
