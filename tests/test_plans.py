@@ -35,4 +35,5 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert scans, text
     cols = {c.split("#")[0] for c in scans[0].split(",")}
     assert cols == {"LOAN_ID", "ACT_PERIOD", "ORIG_RATE", "PRODUCT", "Zero_Bal_Code", "ZB_DTE"}
-    assert "PushedFilters: [IsNotNull(PRODUCT)]" in text
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
+    assert pushed and "IsNotNull(PRODUCT)" in pushed[0] and "IsNotNull(LOAN_ID)" in pushed[0]
