@@ -21,8 +21,7 @@ from prepaylens.operators.market import attach_market_rate, rate_lookup
 from prepaylens.operators.market import market_rate_fill as market_rate_fill_op
 from prepaylens.operators.stats import approx_quantiles, quantile_bin_rates
 from prepaylens.plans.actual import _MONTH_SQL, _NUM_SQL
-from prepaylens.plans.panel import PANEL_SOURCE_COLUMNS, build_panel, write_panel
-from prepaylens.session import scratch_path
+from prepaylens.plans.panel import PANEL_SOURCE_COLUMNS
 from prepaylens.sources.tables import loan_months, market_rates
 
 KEYS = ["loan_id", "act_period"]
@@ -80,9 +79,12 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the 28-column model panel; returns the written table."""
-    panel = build_panel(loan_months(spark, data_dir), market_rates(spark, data_dir))
-    return write_panel(panel, scratch_path(spark, "model_panel"))
+    """Build and write the 28-column model panel; returns the written table.
+
+    The panel is written once per application and input state, below the
+    checkpoint folder, and shared with the jobs that profile, score or fit it.
+    """
+    return lazy_panel(spark, data_dir)
 
 
 def lazy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
