@@ -196,6 +196,11 @@ def pool_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_with_area(event_labels(fitted_pools(spark, data_dir)))
 
 
+def frozen_pool_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool ROC points and trapezoid area of frozen-scorer SMM against any prepayment."""
+    return roc_with_area(event_labels(frozen_pool_cpr(spark, data_dir)))
+
+
 def pool_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool-level precision-recall points of model SMM against any prepayment."""
     return pr_points(event_labels(fitted_pools(spark, data_dir)), "score", "label")
@@ -480,3 +485,23 @@ CLASS_WEIGHTS_SQL = (
   (SELECT count(*) FROM tr) / ((SELECT count(DISTINCT y_next) FROM tr) * CAST(count(*) AS DOUBLE)) AS weight
 FROM tr GROUP BY y_next"""
 )
+
+FROZEN_POOL_ROC_CURVE_SQL = (
+    _FROZEN_SQL
+    + """, fp AS (
+  SELECT CASE WHEN avg(y_next) > 0 THEN 1 ELSE 0 END AS label, avg(smm_pred) AS score
+  FROM scored GROUP BY year_month, round_even(orig_rate * 2, 0) / 2
+), c AS (SELECT score AS s, count_if(label = 1) AS pos, count_if(label <> 1) AS neg FROM fp GROUP BY 1
+), cum AS (
+  SELECT s, sum(pos) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS cp,
+            sum(neg) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS cn FROM c
+), tot AS (SELECT sum(pos) AS np, sum(neg) AS nn FROM c
+), pts AS (
+  SELECT CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+  UNION ALL SELECT s, CASE WHEN nn > 0 THEN cn / nn END, CASE WHEN np > 0 THEN cp / np END FROM cum, tot
+), steps AS (
+  SELECT *, (fpr - lag(fpr) OVER w) * (tpr + lag(tpr) OVER w) / 2 AS a FROM pts
+  WINDOW w AS (ORDER BY threshold DESC NULLS FIRST)
+)
+SELECT threshold, fpr, tpr, sum(a) OVER () AS auc FROM steps"""
+)
