@@ -201,6 +201,16 @@ def frozen_pool_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_with_area(event_labels(frozen_pool_cpr(spark, data_dir)))
 
 
+def frozen_pool_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool precision-recall points of frozen-scorer SMM against any prepayment."""
+    return pr_points(event_labels(frozen_pool_cpr(spark, data_dir)), "score", "label")
+
+
+def frozen_pool_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin calibration of frozen-scorer pool SMM against any prepayment."""
+    return calibration_table(event_labels(frozen_pool_cpr(spark, data_dir)), "score", "label")
+
+
 def pool_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool-level precision-recall points of model SMM against any prepayment."""
     return pr_points(event_labels(fitted_pools(spark, data_dir)), "score", "label")
@@ -505,3 +515,30 @@ FROZEN_POOL_ROC_CURVE_SQL = (
 )
 SELECT threshold, fpr, tpr, sum(a) OVER () AS auc FROM steps"""
 )
+
+_FROZEN_POOL_LABELS_SQL = (
+    _FROZEN_SQL
+    + """, fp AS (
+  SELECT CASE WHEN avg(y_next) > 0 THEN 1 ELSE 0 END AS label, avg(smm_pred) AS score
+  FROM scored GROUP BY year_month, round_even(orig_rate * 2, 0) / 2
+)
+"""
+)
+
+FROZEN_POOL_PR_CURVE_SQL = (
+    _FROZEN_POOL_LABELS_SQL
+    + """, c AS (SELECT score AS s, count_if(label = 1) AS pos, count_if(label <> 1) AS neg FROM fp GROUP BY 1
+), cum AS (
+  SELECT s, sum(pos) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS cp,
+            sum(neg) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS cn FROM c
+), tot AS (SELECT sum(pos) AS np FROM c)
+SELECT CAST(NULL AS DOUBLE) AS threshold, 1.0 AS precision, 0.0 AS recall
+UNION ALL SELECT s, cp / (cp + cn), CASE WHEN np > 0 THEN cp / np END FROM cum, tot"""
+)
+
+FROZEN_POOL_CALIBRATION_SQL = (
+    _FROZEN_POOL_LABELS_SQL
+    + """SELECT CAST(len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda e: e < score)) AS INTEGER) AS bin,
+  avg(score) AS prob_pred, avg(CAST(label AS DOUBLE)) AS prob_true, CAST(count(*) AS BIGINT) AS n_rows
+FROM fp GROUP BY 1"""
+)
