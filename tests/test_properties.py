@@ -16,19 +16,25 @@ from prepaylens.sources.tables import TAPE_SCHEMA, loan_months
 COLS = [f.name for f in TAPE_SCHEMA.fields]
 LABEL_COLUMNS = ["LOAN_ID", "ACT_PERIOD", "ORIG_RATE", "Zero_Bal_Code", "ZB_DTE"]
 
-loan_rows = st.lists(
-    st.tuples(
-        st.sampled_from(["1", "2", "3"]),
-        st.sampled_from(["012022", "022022", "32022", "042022", "132022", None]),
-        st.sampled_from(["3.0", "3.25", "6.125", "x", None]),
-        st.sampled_from(["01", "1", "03", None]),
-        st.sampled_from(["FRM", "frm", "ARM", None]),
-    ),
-    min_size=1,
-    max_size=25,
+KEYS = [(loan, period) for loan in ["1", "2", "3"] for period in ["012022", "022022", "32022", "042022", "132022", None]]
+ATTRS = st.tuples(
+    st.sampled_from(["3.0", "3.25", "6.125", "x", None]),
+    st.sampled_from(["01", "1", "03", None]),
+    st.sampled_from(["FRM", "frm", "ARM", None]),
 )
 
 
+@st.composite
+def loan_rows_strategy(draw):
+    # Rows sharing a loan and reporting period are exact copies, as delivered tapes promise.
+    attrs = {k: draw(ATTRS) for k in KEYS}
+    keys = draw(st.lists(st.sampled_from(KEYS), min_size=1, max_size=25))
+    return [(loan, period, *attrs[(loan, period)]) for loan, period in keys]
+
+
+loan_rows = loan_rows_strategy()
+
+
 def _tape(spark, rows):
     out = []
     for loan, period, rate, code, product in rows:
