@@ -121,7 +121,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_c
     kind = texts.schema["doc_id"].dataType.simpleString()
     suspects = stored(texts.mapInArrow(suspect, f"doc_id {kind}, line binary"), "suspected-lines")
     counted = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper"))
-    repeated = counted.where(F.col("docs") >= min_docs).select("line", "keeper")
+    # Written apart from the count, so that the join may split a line that very many documents share.
+    repeated = stored(counted.where(F.col("docs") >= min_docs).select("line", "keeper"), "repeated-lines")
     return suspects.join(repeated, "line").where("doc_id <> keeper").select("doc_id", "line")
 
 
