@@ -33,15 +33,15 @@ def ieee_divide(a: str | Column, b: str | Column) -> Column:
     """Double division with IEEE results for a zero divisor.
 
     Spark raises on division by zero under ANSI mode; the model's ratios are
-    defined with IEEE semantics instead: x / 0 is +inf or -inf by the sign of x,
-    0 / 0 and NaN inputs give NaN.
+    defined with IEEE semantics instead: x / 0 is +inf or -inf by the signs of x
+    and of the zero, 0 / 0 and NaN inputs give NaN.
     """
     a, b = _col(a).cast("double"), _col(b).cast("double")
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
         .when(b != 0, a / b)
         .when(F.isnan(a) | (a == 0), F.lit(float("nan")))
-        .when(a > 0, F.lit(float("inf")))
+        .when((a > 0) != b.cast("string").startswith("-"), F.lit(float("inf")))
         .otherwise(F.lit(float("-inf")))
     )
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal text: optional sign, one or more digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# (\z, as $ would also match before a final line end)
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -39,7 +40,7 @@ def month_index(c: str | Column) -> Column:
     p = F.substring(F.lpad(c, 6, "0"), 1, 6)
     mm = F.substring(p, 1, 2)
     yyyy = F.substring(p, 3, 4)
-    valid = p.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}$") & (yyyy != "0000")
+    valid = p.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}\z") & (yyyy != "0000")
     return F.when(valid, yyyy.cast("int") * 12 + mm.cast("int") - 1)
 
 
@@ -66,7 +67,7 @@ def year_month_key(index: str | Column) -> Column:
 def year_month_to_index(c: str | Column) -> Column:
     """``YYYY-MM`` key to a month index, NULL when the key is malformed."""
     c = _col(c)
-    valid = c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+    valid = c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
     return F.when(
         valid, F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int") - 1
     )

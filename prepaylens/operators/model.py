@@ -392,6 +392,8 @@ def fit_logit_newton(
             beta = beta - step
             if np.abs(step).max() < tol:
                 break
+        else:
+            raise RuntimeError(f"the fit did not converge to {tol} within {max_iter} steps")
     finally:
         data.unpersist()
     terms = tuple(
@@ -404,8 +406,8 @@ def fit_logit(
     train: DataFrame,
     columns: list[tuple[str, Column]],
     c: float = 1.0,
-    max_iter: int = 500,
-    tol: float = 1e-6,
+    max_iter: int | None = None,
+    tol: float | None = None,
     balanced: bool = True,
     label: str = "y_next",
     solver: str = "newton",
@@ -418,9 +420,12 @@ def fit_logit(
     weight-normalised loss plus ``regParam / 2 |w|^2``: dividing the objective by
     ``C * sum(s)`` makes the two identical with ``regParam = 1 / (C * sum(s))``.
     Standardisation is done here with population moments, so MLlib's own is off.
+    ``max_iter`` and ``tol`` default to 50 steps and 1e-8 for Newton's method, and
+    to 500 and 1e-6 for L-BFGS.
     """
     if solver == "newton":
-        return fit_logit_newton(train, columns, c=c, balanced=balanced, label=label)
+        return fit_logit_newton(train, columns, c, max_iter or 50, tol or 1e-8, balanced, label)
+    max_iter, tol = max_iter or 500, tol or 1e-6
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from prepaylens.session import scratch_path
 from prepaylens.sources.sampling import sample_per_group
 from prepaylens.sources.tables import loan_months, tape_lines
-from prepaylens.sources.tape import DEFAULT_QUARTERS, ingest_lines, load_quarters as load_quarters_op
+from prepaylens.sources.tape import DEFAULT_QUARTERS, ingest_lines, load_quarters as load_quarters_op, origination_fields
 
 
 def ingest_raw_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw quarterly tape lines and write them as a quarter-partitioned tape."""
     out = scratch_path(spark, "tape")
-    return ingest_lines(tape_lines(spark, data_dir), out, DEFAULT_QUARTERS)
+    return ingest_lines(tape_lines(spark, data_dir), out)
+
+
+def loan_origination_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origination, first-payment and maturity months and the true age of each loan-month of the raw tape."""
+    return origination_fields(tape_lines(spark, data_dir))
 
 
 def load_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +45,8 @@ _POSITIONS = [
 
 INGEST_RAW_TAPE_SQL = (
     "WITH l AS (SELECT regexp_replace(line, '\\r$', '') AS t, regexp_replace(file_name, '\\.csv$', '') AS quarter "
-    "FROM tape_lines WHERE file_name IN ('2022Q1.csv', '2022Q2.csv', '2022Q3.csv', '2022Q4.csv', "
-    "'2023Q1.csv', '2023Q2.csv', '2023Q3.csv', '2023Q4.csv')), "
-    "s AS (SELECT string_split(t, '|') AS f, quarter FROM l WHERE t <> '') SELECT "
+    "FROM tape_lines WHERE line <> ''), "
+    "s AS (SELECT string_split(t, '|') AS f, quarter FROM l) SELECT "
     + ", ".join(_FIELD.format(p=p, q=p + 1, name=n) for n, p in _POSITIONS)
     + ", quarter FROM s"
 )

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from prepaylens.functions.parse import month_from_mmyyyy
 from prepaylens.sources.tables import TAPE_COLUMNS
 
 # Field position (from 0) of each tape column in a raw record.
@@ -48,10 +50,13 @@ def quarter_of_file(file_name: F.Column) -> F.Column:
 
 
 def parse_tape_lines(lines: DataFrame, line: str = "line", file_name: str = "file_name") -> DataFrame:
-    """(file_name, line) rows to the sixteen-column text tape; empty lines dropped."""
-    text = F.regexp_replace(F.col(line), "\r$", "")
-    df = lines.select(text.alias("_line"), quarter_of_file(F.col(file_name)).alias("quarter"))
-    df = df.where(F.col("_line").isNotNull() & (F.col("_line") != ""))
+    """(file_name, line) rows to the sixteen-column text tape; empty lines dropped.
+
+    One carriage return at a line's end isn't part of its last field.
+    """
+    text = F.regexp_replace(F.col(line), r"\r\z", "")
+    df = lines.where(F.col(line).isNotNull() & (F.col(line) != ""))
+    df = df.select(text.alias("_line"), quarter_of_file(F.col(file_name)).alias("quarter"))
     df = df.select(F.split("_line", r"\|", -1).alias("_f"), "quarter")
     fields = {}
     for name, pos in FIELD_POSITIONS.items():
@@ -60,6 +65,26 @@ def parse_tape_lines(lines: DataFrame, line: str = "line", file_name: str = "fil
     return df.select(*[fields[c].alias(c) if c != "quarter" else F.col("quarter") for c in TAPE_COLUMNS])
 
 
+def origination_fields(lines: DataFrame) -> DataFrame:
+    """Distinct (loan_id, act_period) rows with their origination-side months and loan age.
+
+    Months come as ``MMYYYY``, the age as whole months; anything else is NULL.
+    Lines without a loan id are left out.
+    """
+    f = F.split(F.regexp_replace("line", r"\r\z", ""), r"\|", -1)
+    at = {"loan_id": 1, "act_period": 2, "orig": 13, "first": 14, "matures": 18, "age": 15}
+    raw = lines.select(*[F.get(f, F.lit(i)).alias(name) for name, i in at.items()])
+    raw = raw.select(*[F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name)).alias(name) for name in at])
+    return raw.where("loan_id IS NOT NULL").select(
+        "loan_id",
+        "act_period",
+        month_from_mmyyyy("orig").alias("orig_date_dt"),
+        month_from_mmyyyy("first").alias("first_pay_date_dt"),
+        month_from_mmyyyy("matures").alias("maturity_date_dt"),
+        F.when(F.col("age").rlike(r"^[0-9]+\z"), F.expr("try_cast(age AS int)")).alias("loan_age"),
+    ).distinct()
+
+
 def read_raw_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read quarterly text files as (file_name, line) rows."""
     df = spark.read.text(list(paths))
@@ -82,26 +107,24 @@ def write_tape(tape: DataFrame, out_dir: str) -> None:
 
 
 def ingest_lines(
-    lines: DataFrame, out_dir: str, quarters: Sequence[str] = DEFAULT_QUARTERS
+    lines: DataFrame, out_dir: str, quarters: Sequence[str] | None = None
 ) -> DataFrame:
-    """Parse the lines of the listed quarters' files and write them as the tape.
+    """Parse the lines of all files, or of the listed quarters' files, and write them as the tape.
 
-    Quarters whose file is absent are skipped; when none is present the load
-    fails.  Returns the written tape read back.
+    Listed quarters whose file is absent are skipped; when no file is present the
+    load fails.  Returns the written tape read back.
     """
-    wanted = [f"{q}.csv" for q in quarters]
-    base = F.regexp_extract(F.col("file_name"), r"([^/]*)$", 1)
-    picked = lines.where(base.isin(*wanted))
-    present = [r[0] for r in picked.select(base.alias("f")).distinct().collect()]
-    if not present:
-        raise FileNotFoundError(f"none of the quarter files {wanted} is present")
+    picked = lines if quarters is None else lines.where(quarter_of_file(F.col("file_name")).isin(*quarters))
+    if picked.isEmpty():
+        raise FileNotFoundError(f"no quarter file is present of {'any' if quarters is None else list(quarters)}")
     write_tape(parse_tape_lines(picked), out_dir)
     return read_tape(lines.sparkSession, out_dir)
 
 
 def read_tape(spark: SparkSession, tape_dir: str) -> DataFrame:
     """Read a quarter-partitioned tape with the sixteen text columns."""
-    df = spark.read.option("basePath", tape_dir).parquet(tape_dir)
+    schema = StructType([StructField(c, StringType(), True) for c in TAPE_COLUMNS])  # the folder may hold no file yet
+    df = spark.read.schema(schema).option("basePath", tape_dir).parquet(tape_dir)
     return df.select(*[F.col(c).cast("string") for c in TAPE_COLUMNS])
 
 

@@ -125,14 +125,3 @@ def test_current_ltv_edges(spark):
 def test_rows_without_loan_id_are_dropped(spark):
     rows = [{"LOAN_ID": None, "ACT_PERIOD": "012022"}, {"LOAN_ID": "7", "ACT_PERIOD": "012022"}]
     assert [r["loan_id"] for r in labelled(tape(spark, rows)).collect()] == ["7"]
-
-
-def test_optional_origination_dates(spark):
-    # Made-up rows carrying the optional YYYYMM origination-side dates.
-    df = spark.createDataFrame(
-        [("1", "012022", "202112", "202201", "205112"), ("2", "012022", "2021", None, "205113")],
-        "LOAN_ID string, ACT_PERIOD string, ORIG_DATE string, FIRST_PAY string, MATR_DT string",
-    )
-    got = {r["loan_id"]: r for r in parse_rows(df).collect()}
-    assert str(got["1"]["orig_date_dt"]) == "2021-12-01" and str(got["1"]["first_pay_date_dt"]) == "2022-01-01"
-    assert got["2"]["orig_date_dt"] is None and got["2"]["maturity_date_dt"] is None

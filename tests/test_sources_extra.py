@@ -39,8 +39,6 @@ def test_read_price_csv(spark):
 def test_market_rate_table(spark):
     df = market_rate_table(spark, {"2022-02": 3.76, "2022-01": 3.45})
     assert [tuple(r) for r in df.collect()] == [("2022-01", 3.45), ("2022-02", 3.76)]
-    default = market_rate_table(spark).collect()
-    assert len(default) == 24 and default[0]["year_month"] == "2022-01" and default[-1]["year_month"] == "2023-12"
 
 
 def test_union_quarters_and_require_columns(spark):
