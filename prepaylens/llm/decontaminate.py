@@ -92,7 +92,9 @@ class ItemIndex:
         """(item, similarity, first word, words) of the best window of each item found in a text."""
         hashes = shingle_hashes(text)
         hits = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
-        hits = hits[np.isin(hashes[hits], self.shingles)]
+        if len(hits):
+            at = np.minimum(np.searchsorted(self.shingles, hashes[hits]), len(self.shingles) - 1)
+            hits = hits[self.shingles[at] == hashes[hits]]
         best: dict[int, tuple[float, int, int]] = {}
         longest = max(self.by_size, default=0)
         while len(hits):
