@@ -92,7 +92,7 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
 
 
 def fit_languages(
-    docs: DataFrame, sample_rows: int = 4000, centroids: int = 4, tolerance: float = 0.4, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, sample_rows: int = 2000, centroids: int = 4, tolerance: float = 0.4, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
     """Learn from about ``sample_rows`` labelled texts, an even share of them from each language.
 
