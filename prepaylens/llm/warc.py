@@ -131,15 +131,12 @@ def _order(key: str, page: int | None) -> tuple:
     return key.encode(), page is not None, page or 0  # as Spark sorts: by bytes, nulls first
 
 
-def with_originals(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """Add the payload's digest and ``refers_to``: the page with the smallest id and an equal payload, null on that page."""
-    keyed = pages.withColumn("digest", F.sha2("payload", 256))
-    large = keyed.where((F.octet_length("payload") >= min_bytes) & F.col("page_id").isNotNull())
-    first = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count(F.lit(1)).alias("copies"))
-    repeated = first.where("copies > 1").select("digest", "original")
-    own = F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    # A small payload never meets a repeated digest, as those are of large ones.
-    return keyed.join(repeated, "digest", "left").withColumn("refers_to", F.when(~own, F.col("original"))).drop("original")
+def revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """(url_key, page_id, refers_to) of pages whose payload equals that of a page with a smaller id."""
+    large = pages.where((F.octet_length("payload") >= min_bytes) & F.col("page_id").isNotNull()).select("url_key", "page_id", "url", F.sha2("payload", 256).alias("digest"))
+    first = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("refers_to"), F.count(F.lit(1)).alias("copies"))
+    found = large.join(first.where("copies > 1"), "digest").where("page_id <> refers_to.page_id")
+    return found.select("url_key", "page_id", "refers_to").distinct()
 
 
 def write_archives(
@@ -148,8 +145,7 @@ def write_archives(
     """Write one record per page and return the list of files with their first keys.
 
     A null payload is an empty one, a null URL an empty URL.  Pages without id are
-    no originals; they are stored in full unless two pages with ids share their
-    payload.  Payloads below
+    always stored in full.  Payloads below
     ``min_revisit_bytes`` are always stored in full.  Repeated rows give repeated
     records.  An empty table writes nothing.  If a task runs twice, the list
     names the files of one run.
@@ -157,21 +153,27 @@ def write_archives(
     folder = shared_folder(pages.sparkSession, "warc")
 
     def write(batches):
-        writer = None
+        writer, revisit = None, (None, None, None)
         for batch in batches:
             writer = writer or (_Writer(folder) if batch.num_rows else None)
             for at in range(0, batch.num_rows, 256):  # so that few payloads are held twice
                 for r in batch.slice(at, 256).to_pylist():
-                    record = _record(r["page_id"], r["url"], r["payload"], r["digest"], r["refers_to"], date)
+                    if r["refers_to"]:  # stands right before the page that it is about
+                        revisit = (r["url_key"], r["page_id"], r["refers_to"])
+                        continue
+                    refers_to = revisit[2] if revisit[:2] == (r["url_key"], r["page_id"]) else None
+                    record = _record(r["page_id"], r["url"], r["payload"], hashlib.sha256(r["payload"]).hexdigest(), refers_to, date)
                     writer.add(r["url_key"], r["page_id"], record)
-        if writer:
+        if writer and writer.captures:
             row = writer.close()
             types = (pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=[c.split()[0] for c in FILES.split(", ")])
 
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.coalesce(url_col, F.lit("")).alias("url"), utf8(payload_col).alias("payload"))
-    keyed = with_url_key(with_originals(rows, min_revisit_bytes))
-    in_order = keyed.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+    keyed = with_url_key(rows)
+    # Payloads are shuffled once: what a page refers to travels as a row of its own to the same place.
+    both = keyed.unionByName(revisits(keyed, min_revisit_bytes), allowMissingColumns=True)
+    in_order = both.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id", F.col("refers_to").isNull())
     return stored(in_order.mapInArrow(write, FILES), "warc-files")
 
 
