@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from prepaylens.functions import clip, ieee_divide, logistic, right_closed_bin
 from prepaylens.operators.labels import loan_running, loan_window
-from prepaylens.operators.market import RateLookup, attach_market_rate
 
 # The twenty numeric model features, in design-matrix order.
 NUMERIC_FEATURES = [
@@ -143,12 +142,6 @@ def row_features(df: DataFrame) -> DataFrame:
     return interactions(ltv_balance(burnout_decay(seasoning(df))))
 
 
-def loan_month_features(rows: DataFrame, lookup: RateLookup) -> DataFrame:
-    """All model features for parsed loan-months with a known month."""
-    df = rate_incentive(attach_market_rate(rows, lookup))
-    return row_features(loan_history(df))
-
-
 def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop rows missing any of ``columns`` (NULL categoricals elsewhere survive)."""
     return df.na.drop(subset=columns)

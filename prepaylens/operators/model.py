@@ -1,10 +1,10 @@
 """The logistic prepayment model: design matrix, split, scaling, fit and scoring.
 
 Only model-sized values ever reach the driver: category levels, the split
-cutoff, per-column moments, class counts and coefficients.  The design matrix
-is never materialised as a dense array; standardised features are column
-expressions, the fit is MLlib's distributed L-BFGS, and scoring is a logistic
-of a linear column expression that runs inside whole-stage code generation.
+cutoff, per-column moments, class counts, one Hessian per step and coefficients.
+The fit caches the numeric features and one small code per category; the dummies
+exist only within a task's batch of rows.  Scoring is a logistic of a linear
+column expression that runs inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -56,15 +57,19 @@ def dummy_levels(panel: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES
 
 
 def design_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
-    """Design-matrix columns: the numeric features, then one dummy per level.
+    """Design-matrix columns: the numeric features, then one dummy per level."""
+    return numeric_columns() + dummy_columns(levels)
 
-    A NULL category gives zeros in all of its dummies.
-    """
-    cols = [(c, F.col(c).cast("double")) for c in NUMERIC_FEATURES]
-    for c, lvls in levels.items():
-        for lvl in lvls:
-            cols.append((f"{c}_{lvl}", F.when(F.col(c) == lvl, 1.0).otherwise(0.0)))
-    return cols
+
+def numeric_columns() -> list[tuple[str, Column]]:
+    return [(c, F.col(c).cast("double")) for c in NUMERIC_FEATURES]
+
+
+def dummy_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
+    """A 0/1 column per level; a NULL category gives zeros in all of its dummies."""
+    return [
+        (f"{c}_{lvl}", F.when(F.col(c) == lvl, 1.0).otherwise(0.0)) for c, lvls in levels.items() for lvl in lvls
+    ]
 
 
 def design_column(name: str) -> Column:
@@ -98,8 +103,11 @@ def with_split(panel: DataFrame, q: float = 0.8) -> DataFrame:
     Whole months stay on one side, so the test side can be empty.
     """
     cut = split_cutoff(panel, q)
-    flag = F.lit(False) if cut is None else (month_of() <= F.lit(cut))
-    return panel.withColumn("is_train", flag)
+    if cut is None:
+        return panel.withColumn("is_train", F.lit(False))
+    year, month = divmod(math.floor(cut) + 1, 12)
+    # A plain date comparison, so that filters on the flag reach the Parquet scan.
+    return panel.withColumn("is_train", F.col("act_period_dt") < F.lit(date(year, month + 1, 1)))
 
 
 def split_summary(panel: DataFrame, q: float = 0.8) -> DataFrame:
@@ -273,22 +281,33 @@ def _standardised(train: DataFrame, columns: list[tuple[str, Column]], moments:
     )
 
 
-def _design(train: DataFrame, columns: list[tuple[str, Column]], label: str) -> DataFrame:
-    """Raw design columns x0..x{p-1} and the label as doubles."""
+def _design(train: DataFrame, columns: list[tuple[str, Column]], levels: dict[str, list[str]], label: str) -> DataFrame:
+    """Numeric design columns x0.., one code per category c0.. and the label.
+
+    A code is the 1-based place of the row's level among ``levels``, 0 for the
+    reference level, unknown levels and NULL.
+    """
+    codes = [
+        F.coalesce(F.array_position(F.array(*[F.lit(lvl) for lvl in lvls]), F.col(c)), F.lit(0)) if lvls else F.lit(0)
+        for c, lvls in levels.items()
+    ]
     return train.select(
         *[expr.cast("double").alias(f"x{i}") for i, (_, expr) in enumerate(columns)],
+        *[code.cast("short").alias(f"c{i}") for i, code in enumerate(codes)],
         F.col(label).cast("double").alias("label"),
     )
 
 
-def _summarise(design: DataFrame, p: int):
+def _summarise(data: DataFrame, m: int, sizes: list[int]):
     """One tree aggregate: row count, means and population deviations of x, and the label mean."""
     import numpy as np
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Summarizer
 
-    cols = [f"x{i}" for i in range(p)] + ["label"]
-    vec = VectorAssembler(inputCols=cols, outputCol="v", handleInvalid="keep").transform(design)
+    p = m + sum(sizes)
+    dummies = [(F.col(f"c{i}") == k + 1).cast("double") for i, size in enumerate(sizes) for k in range(size)]
+    wide = data.select(*[f"x{i}" for i in range(m)], *[d.alias(f"x{m + i}") for i, d in enumerate(dummies)], "label")
+    vec = VectorAssembler(inputCols=wide.columns, outputCol="v", handleInvalid="keep").transform(wide)
     row = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
     n = int(row["count"])
     mean = row["mean"].toArray()
@@ -297,10 +316,10 @@ def _summarise(design: DataFrame, p: int):
     return n, mean[:p], sd[:p], float(mean[p])
 
 
-def _newton_pass(data: DataFrame, beta, p: int, center, scale, w_pos: float, w_neg: float):
+def _newton_pass(data: DataFrame, beta, m: int, sizes: list[int], center, scale, w_pos: float, w_neg: float):
     """One distributed pass: weighted log-loss, gradient and Hessian at ``beta``.
 
-    Rows are standardised with ``center``/``scale`` inside the task.  Each task
+    Codes become dummies and rows are standardised inside the task.  Each task
     reduces its Arrow batches to one (gradient, Hessian, loss) vector with
     NumPy; the per-task vectors are summed by MLlib's tree aggregate, so the
     driver receives a single vector of (p+1)(p+2)+1 numbers.
@@ -309,10 +328,10 @@ def _newton_pass(data: DataFrame, beta, p: int, center, scale, w_pos: float, w_n
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
-    names = [f"x{i}" for i in range(p)]
+    names = [f"x{i}" for i in range(m)]
     b = np.asarray(beta, dtype=float)
     mu_x, sc_x = np.asarray(center, dtype=float), np.asarray(scale, dtype=float)
-    k = p + 1
+    k = m + sum(sizes) + 1
 
     def partials(batches):
         import pandas as pd
@@ -321,7 +340,9 @@ def _newton_pass(data: DataFrame, beta, p: int, center, scale, w_pos: float, w_n
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.hstack([(pdf[names].to_numpy(dtype=float) - mu_x) / sc_x, np.ones((len(pdf), 1))])
+            dummies = [pdf[f"c{i}"].to_numpy()[:, None] == np.arange(1, size + 1) for i, size in enumerate(sizes)]
+            raw = np.hstack([pdf[names].to_numpy(dtype=float), *dummies])
+            x = np.hstack([(raw - mu_x) / sc_x, np.ones((len(pdf), 1))])
             y = pdf["label"].to_numpy(dtype=float)
             s = np.where(y == 1.0, w_pos, w_neg)
             z = x @ b
@@ -346,12 +367,13 @@ def fit_logit_newton(
     tol: float = 1e-8,
     balanced: bool = True,
     label: str = "y_next",
+    levels: dict[str, list[str]] | None = None,
 ) -> FitResult:
     """Class-balanced L2 logistic regression by Newton's method, one pass per step.
 
     Minimises ``(1 / S) sum_i s_i logloss_i + |w|^2 / (2 C S)`` with ``S = sum(s)``
     and an unpenalised intercept: the same optimum as ``0.5 |w|^2 + C sum s_i
-    logloss_i``.  The raw design columns are cached once; one tree aggregate
+    logloss_i``.  The design is cached once; one tree aggregate
     gives the standardising moments and class counts, then each Newton step is
     one scan of the cache.  With a few dozen columns the Hessian is tiny and
     about ten steps converge; a step that raises the objective is halved.
@@ -359,10 +381,13 @@ def fit_logit_newton(
     import numpy as np
     from pyspark import StorageLevel
 
-    p = len(columns)
-    data = _design(train, columns, label).persist(StorageLevel.MEMORY_AND_DISK)
+    levels = levels or {}
+    m, sizes = len(columns), [len(lvls) for lvls in levels.values()]
+    names = [name for name, _ in columns] + [f"{cat}_{lvl}" for cat, lvls in levels.items() for lvl in lvls]
+    p = len(names)
+    data = _design(train, columns, levels, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n, center, sd, pos_rate = _summarise(data, p)
+        n, center, sd, pos_rate = _summarise(data, m, sizes)
         n_pos = int(round(pos_rate * n))
         n_neg = n - n_pos
         if n_pos == 0 or n_neg == 0:
@@ -376,7 +401,7 @@ def fit_logit_newton(
         prev_obj, prev_beta, step = None, None, None
         iterations = 0
         for iterations in range(1, max_iter + 1):
-            g, h, loss = _newton_pass(data, beta, p, center, scale, w_pos, w_neg)
+            g, h, loss = _newton_pass(data, beta, m, sizes, center, scale, w_pos, w_neg)
             obj = loss / total_weight + 0.5 * float(np.sum(pen * beta * beta))
             if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
                 step = step / 2.0
@@ -397,7 +422,7 @@ def fit_logit_newton(
     finally:
         data.unpersist()
     terms = tuple(
-        (name, float(wt), float(m), float(sc)) for (name, _), wt, m, sc in zip(columns, beta[:p], center, scale)
+        (name, float(wt), float(mean), float(sc)) for name, wt, mean, sc in zip(names, beta[:p], center, scale)
     )
     return FitResult(LinearScorer(float(beta[-1]), terms), n, n_pos, n_neg, iterations)
 
@@ -411,10 +436,12 @@ def fit_logit(
     balanced: bool = True,
     label: str = "y_next",
     solver: str = "newton",
+    levels: dict[str, list[str]] | None = None,
 ) -> FitResult:
     """Class-balanced L2 logistic regression on standardised design columns.
 
-    Minimises ``0.5 |w|^2 + C * sum_i s_i * logloss_i`` (unpenalised intercept),
+    The design is ``columns`` followed by a dummy for each of the ``levels`` of
+    each category.  Minimises ``0.5 |w|^2 + C * sum_i s_i * logloss_i`` (unpenalised intercept),
     with ``s_i = n / (2 n_class)`` when ``balanced``.  ``solver="newton"`` uses
     :func:`fit_logit_newton`; ``solver="lbfgs"`` uses MLlib, which minimises the
     weight-normalised loss plus ``regParam / 2 |w|^2``: dividing the objective by
@@ -424,7 +451,8 @@ def fit_logit(
     to 500 and 1e-6 for L-BFGS.
     """
     if solver == "newton":
-        return fit_logit_newton(train, columns, c, max_iter or 50, tol or 1e-8, balanced, label)
+        return fit_logit_newton(train, columns, c, max_iter or 50, tol or 1e-8, balanced, label, levels)
+    columns = columns + dummy_columns(levels or {})
     max_iter, tol = max_iter or 500, tol or 1e-6
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler

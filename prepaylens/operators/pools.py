@@ -110,3 +110,8 @@ def cpr_scatter_range(pools: DataFrame) -> DataFrame:
         F.least(F.min("cpr_actual").over(whole), F.min("cpr_model").over(whole)).alias("lo"),
         F.greatest(F.max("cpr_actual").over(whole), F.max("cpr_model").over(whole)).alias("hi"),
     )
+
+
+def with_cpr_error(pools: DataFrame) -> DataFrame:
+    """Add ``cpr_error``, the model's CPR minus the actual one."""
+    return pools.withColumn("cpr_error", F.col("cpr_model") - F.col("cpr_actual"))

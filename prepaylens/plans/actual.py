@@ -9,6 +9,7 @@ from prepaylens.operators.cleaning import clean_tape as clean_tape_op
 from prepaylens.operators.cleaning import fixed_rate_rows, is_fixed_rate, parse_rows
 from prepaylens.operators.labels import label_prepayments
 from prepaylens.operators.pools import actual_pools, cpr_by_month, first_pools, pool_matrix_long
+from prepaylens.session import cut_lineage
 from prepaylens.sources.tables import loan_months
 
 # Delivered columns the labels and actual pools need.
@@ -62,32 +63,32 @@ def clean_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_tape_op(loan_months(spark, data_dir))
 
 
-def quarter_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per delivered quarter at each cleaning stage, and the label rate."""
-    tape = loan_months(spark, data_dir)
-    raw = tape.groupBy("quarter").agg(F.count(F.lit(1)).alias("n_rows"))
-    frm = (
-        tape.where(is_fixed_rate())
-        .select(*LABEL_COLUMNS, "quarter")
-        .distinct()
-        .groupBy("quarter")
-        .agg(F.count(F.lit(1)).alias("n_frm"))
+def stage_summary(tape: DataFrame) -> DataFrame:
+    """Per quarter: delivered rows, distinct fixed-rate rows, labelled rows and their label rate.
+
+    The tape is reduced once to its distinct fixed-rate rows with their number of
+    copies; all other rows collapse to one count per quarter.
+    """
+    frm = F.coalesce(is_fixed_rate(), F.lit(False))
+    rows = tape.select("quarter", frm.alias("frm"), *[F.when(frm, F.col(c)).alias(c) for c in LABEL_COLUMNS])
+    distinct = cut_lineage(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")))
+    counts = distinct.groupBy("quarter").agg(
+        F.sum("copies").alias("n_rows"), F.count_if("frm").cast("long").alias("n_frm")
     )
-    lab = (
-        labelled_tape(tape, ("quarter",))
-        .groupBy("quarter")
-        .agg(F.count(F.lit(1)).alias("n_labelled"), F.avg("y_next").alias("prepay_rate"))
+    labelled = label_prepayments(parse_rows(distinct.where("frm").drop("frm", "copies")))
+    lab = labelled.groupBy("quarter").agg(
+        F.count(F.lit(1)).alias("n_labelled"), F.avg("y_next").alias("prepay_rate")
     )
-    out = raw.join(frm, "quarter", "left").join(lab, "quarter", "left")
-    return out.select(
-        "quarter",
-        "n_rows",
-        F.coalesce("n_frm", F.lit(0)).cast("long").alias("n_frm"),
-        F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"),
-        "prepay_rate",
+    return counts.join(lab, "quarter", "left").select(
+        "quarter", "n_rows", "n_frm", F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"), "prepay_rate"
     )
 
 
+def quarter_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per delivered quarter at each cleaning stage, and the label rate."""
+    return stage_summary(loan_months(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB, tables as views under their own names) for the jobs
 # above.  The common part reads the reporting month with the same rules as the
 # library: pad to six characters, take the first six, MM 01-12 and a year.

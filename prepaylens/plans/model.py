@@ -3,8 +3,9 @@
 A model run builds the panel once, writes it below the checkpoint root (the
 fit iterates over it, and a lost executor then re-reads the written panel
 rather than recomputing the tape windows), fits on the training months, and
-scores every panel row.  Within one Spark application a run is remembered per
-data folder, since the fit is a pure function of the input files.
+scores every panel row into pools, which are written too.  Within one Spark
+application a run is remembered per data folder, since the fit is a pure function
+of the input files; pool, price and backtest jobs read its written pools.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from prepaylens.operators.model import (
     design_columns,
     dummy_levels,
     fit_logit,
+    numeric_columns,
     rank_weights,
     score_rows,
     scorer_from_table,
@@ -37,12 +39,12 @@ from prepaylens.operators.model import (
 )
 from prepaylens.operators.pools import cpr_scatter_range as scatter_op
 from prepaylens.operators.pools import cpr_by_month as cpr_by_month_op
-from prepaylens.operators.pools import model_pools, pool_matrix_long
+from prepaylens.operators.pools import model_pools, pool_matrix_long, with_cpr_error
 from prepaylens.operators.prices import monthly_prices
 from prepaylens.operators.stats import histogram, kernel_density, pearson
 from prepaylens.plans.features import PANEL_COLUMNS_SQL
 from prepaylens.plans.panel import input_key, prepared_panel
-from prepaylens.session import broadcast_if_small, cut_lineage
+from prepaylens.session import broadcast_if_small, scratch_path
 from prepaylens.sources.tables import fncl_prices, scorer_weights
 
 
@@ -54,6 +56,7 @@ class ModelRun:
 
 
 _RUNS: dict[tuple, ModelRun] = {}
+_POOLS: dict[str, str] = {}  # written pools by the panel they were scored from
 
 
 def model_run(spark: SparkSession, data_dir: str, c: float = 1.0) -> ModelRun:
@@ -63,7 +66,7 @@ def model_run(spark: SparkSession, data_dir: str, c: float = 1.0) -> ModelRun:
         return _RUNS[key]
     prep = prepared_panel(spark, data_dir)
     train = with_split(spark.read.parquet(prep.panel_path)).where(F.col("is_train"))
-    fit = fit_logit(train, design_columns(prep.levels), c=c)
+    fit = fit_logit(train, numeric_columns(), c=c, levels=prep.levels)
     run = ModelRun(prep.panel_path, prep.levels, fit)
     _RUNS[key] = run
     return run
@@ -73,13 +76,14 @@ def _panel(spark: SparkSession, run: ModelRun) -> DataFrame:
     return spark.read.parquet(run.panel_path)
 
 
-def _scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = model_run(spark, data_dir)
-    return score_rows(_panel(spark, run), run.fit.scorer)
-
-
 def fitted_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_pools(_scored_panel(spark, data_dir))
+    """Pools of the data folder's model run, scored once and then read as written."""
+    run = model_run(spark, data_dir)
+    if run.panel_path not in _POOLS:
+        path = scratch_path(spark, "model_pools")
+        model_pools(score_rows(_panel(spark, run), run.fit.scorer)).write.parquet(path)
+        _POOLS[run.panel_path] = path
+    return spark.read.parquet(_POOLS[run.panel_path])
 
 
 def _frozen_scorer(spark: SparkSession, data_dir: str) -> LinearScorer:
@@ -144,12 +148,15 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(score_rows(test, run.fit.scorer), "smm_pred", "y_next")
 
 
+def balanced_and_corrected(panel: DataFrame, fit: FitResult) -> DataFrame:
+    scored = score_rows(panel, fit.scorer, "smm_balanced")
+    return score_rows(scored, fit.scorer.shifted(fit.prior_shift), "smm_corrected")
+
+
 def prior_corrected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced scores and scores with ln(n_pos / n_neg) added to the intercept."""
     run = model_run(spark, data_dir)
-    panel = _panel(spark, run)
-    scored = score_rows(panel, run.fit.scorer, "smm_balanced")
-    scored = score_rows(scored, run.fit.scorer.shifted(run.fit.prior_shift), "smm_corrected")
+    scored = balanced_and_corrected(_panel(spark, run), run.fit)
     return scored.select("loan_id", "act_period_dt", "year_month", "y_next", "smm_balanced", "smm_corrected")
 
 
@@ -261,15 +268,12 @@ def distribution(df: DataFrame, col: str, bins: int = 40, points: int = 200) ->
 
 def cpr_error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram and density of pool CPR error (model minus actual)."""
-    pools = fitted_pools(spark, data_dir).withColumn("cpr_error", F.col("cpr_model") - F.col("cpr_actual"))
-    return distribution(pools, "cpr_error")
+    return distribution(with_cpr_error(fitted_pools(spark, data_dir)), "cpr_error")
 
 
 def model_cpr_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month x coupon matrices of model CPR and residual (model minus actual), long form."""
-    pools = cut_lineage(
-        fitted_pools(spark, data_dir).withColumn("cpr_error", F.col("cpr_model") - F.col("cpr_actual"))
-    )
+    pools = with_cpr_error(fitted_pools(spark, data_dir))
     model = pool_matrix_long(pools, "cpr_model")
     resid = pool_matrix_long(pools, "cpr_error")
     return model.join(resid, ["year_month", "coupon_bucket"], "inner")

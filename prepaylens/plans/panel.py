@@ -67,14 +67,17 @@ _PANELS: dict[tuple, PreparedPanel] = {}
 
 
 def _path_stamp(spark: SparkSession, path: str) -> tuple:
-    """(path, modification time, bytes, files) of a file or folder on any Hadoop file system."""
+    """(path, modification time, bytes) of every file at or below a path, on any Hadoop file system."""
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return (path, None, None, None)
-    summary = fs.getContentSummary(hpath)
-    return (path, int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
+        return (path,)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), int(f.getModificationTime()), int(f.getLen())))
+    return tuple(sorted(found))
 
 
 def input_key(spark: SparkSession, data_dir: str) -> tuple:

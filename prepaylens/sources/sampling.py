@@ -9,7 +9,7 @@ needs no ordering of a whole group in one task:
    small table, however many copies a row has;
 2. running totals over each group's buckets locate the one bucket where its
    quota runs out; a one-row-per-group table of that bucket and the remainder
-   is broadcast (its size, the number of groups, is checked);
+   is checkpointed and broadcast (its size, the number of groups, is checked);
 3. a second scan keeps every row below the boundary bucket as it is; rows of
    the boundary bucket are collapsed to (row, copies), ordered by hash and
    content within that bucket only, and the remainder is taken from them,
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepaylens.session import broadcast_if_small
+from prepaylens.session import broadcast_if_small, cut_lineage
 
 BUCKET_BITS = 16
 COPY_CHUNK = 4096
@@ -62,7 +62,7 @@ def sample_per_group(df: DataFrame, group: str, fraction: float = 0.03, seed: in
     if fraction >= 1:
         return df
     cols = df.columns
-    edges = broadcast_if_small(boundary_buckets(df, group, fraction, seed))
+    edges = broadcast_if_small(cut_lineage(boundary_buckets(df, group, fraction, seed)))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     keyed = df.withColumns({"_h": h, "_b": F.shiftright(h, 64 - BUCKET_BITS)}).join(edges, group)
     below = keyed.where(F.col("_b") < F.col("_edge_b")).select(*cols)

@@ -1,28 +1,26 @@
 """The relative-value rule on small made-up price paths."""
 
-from pyspark.sql import functions as F
+import pytest
 
 from prepaylens.operators.backtest import backtest_stats, portfolio_curves, relative_value_trades
 from prepaylens.operators.prices import coupon_zscores, monthly_prices, normalise_price_columns
 
 
-def test_returns_pnl_and_stats(spark):
-    trades = spark.createDataFrame(
-        [("2022-01", 5.0, 100.0, 1), ("2022-02", 5.0, 110.0, -1), ("2022-03", 5.0, 121.0, 0)],
-        "year_month string, coupon_bucket double, price double, position int",
+def test_positions_returns_and_pnl(spark):
+    # Price z-scores -1, 1, 0 and a mean model CPR of 12 imply CPRs of 17, 7 and 12.
+    merged = spark.createDataFrame(
+        [("2022-01", 5.0, 10.0, 100.0), ("2022-02", 5.0, 10.0, 102.0), ("2022-03", 5.0, 16.0, 101.0)],
+        "year_month string, coupon_bucket double, cpr_model double, price double",
     )
-    from prepaylens.operators.prices import coupon_returns
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("coupon_bucket").orderBy("year_month")
-    df = coupon_returns(trades).withColumn("pnl", F.lag("position").over(w) * F.col("price_return"))
-    df = df.withColumn(
-        "cum_pnl", F.when(F.col("pnl").isNotNull(), F.sum("pnl").over(w.rowsBetween(-(10**6), 0)))
-    ).orderBy("year_month").collect()
-    pnl = [r["pnl"] for r in df]
-    assert pnl[0] is None and abs(pnl[1] - 0.1) < 1e-12 and abs(pnl[2] + 0.1) < 1e-12
-    stats = backtest_stats(spark.createDataFrame([(r["position"], r["pnl"]) for r in df], "position int, pnl double")).first()
-    assert stats["trades"] == 2 and stats["wins"] == 1 and stats["win_pct"] == 50.0
+    trades = relative_value_trades(merged).orderBy("year_month")
+    rows = trades.collect()
+    assert [r["cpr_implied_market"] for r in rows] == pytest.approx([17.0, 7.0, 12.0])
+    assert [r["position"] for r in rows] == [1, -1, -1]
+    assert rows[0]["pnl"] is None and rows[0]["cum_pnl"] is None
+    assert [r["pnl"] for r in rows[1:]] == pytest.approx([0.02, 1 / 102])
+    assert rows[2]["cum_pnl"] == pytest.approx(0.02 + 1 / 102)
+    stats = backtest_stats(trades).first()
+    assert (stats["trades"], stats["wins"]) == (3, 2) and stats["win_pct"] == pytest.approx(200 / 3)
 
 
 def test_constant_and_single_prices_score_zero(spark):

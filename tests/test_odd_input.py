@@ -35,7 +35,7 @@ def test_division_by_negative_zero(spark):
 def test_roc_area_of_counts_beyond_a_long(spark, monkeypatch):
     from prepaylens.operators import curves
 
-    counts = spark.createDataFrame([(1.0, 1, 10**12), (2.0, 5 * 10**9, 1)], "s double, pos long, neg long")
+    counts = spark.createDataFrame([(1.0, 1, 10**12, 1), (2.0, 5 * 10**9, 1, 0)], "s double, pos long, neg long, rng int")
     monkeypatch.setattr(curves, "score_counts", lambda *a: counts)
     row = roc_auc(counts, "s", "pos").first()
     assert row.auc == pytest.approx(1.0, abs=1e-9) and row.n_neg == 10**12 + 1
