@@ -15,6 +15,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepaylens.llm.common import stored
+
 #: Licence identifiers with sentences by which files declare them.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -107,7 +109,8 @@ def scan_licenses(
         "doc_id", "path", F.col("best.license").alias("license"), (-F.col("best.s")).alias("similarity"), ((F.col("n_notices") == F.col("n_sentences")) | F.coalesce(F.col("path").rlike(LICENSE_NAME), F.lit(False))).alias("whole")
     )
     own = own.groupBy("doc_id", "path").agg(F.min(F.struct(-F.col("similarity"), "license", "similarity", "whole")).alias("own")).select("doc_id", "path", "own.license", "own.similarity", "own.whole")
-    return _inherited(rows.select("doc_id", "path"), own)
+    # Stored, as directories and files both take their licences from it.
+    return _inherited(rows.select("doc_id", "path"), stored(own, "licence_notices"))
 
 
 def _inherited(files: DataFrame, own: DataFrame) -> DataFrame:
@@ -128,7 +131,8 @@ def _inherited(files: DataFrame, own: DataFrame) -> DataFrame:
     )
     key = [files["doc_id"].eqNullSafe(own["doc_id"]), files["path"].eqNullSafe(own["path"])]
     joined = files.join(own, key, "left").select(files["doc_id"], files["path"], "license", "similarity", "whole").withColumn("folder", folder)
-    joined = joined.join(nearest, "folder", "left")
+    # Stored, so that the join may split a directory with very many files.
+    joined = joined.join(stored(nearest, "directory_licenses"), "folder", "left")
     where = F.when(F.col("whole"), "licence file").when(F.col("license").isNotNull(), "notice").when(F.col("got").isNotNull(), "directory")
     return joined.select(
         "doc_id", F.coalesce("license", "got.folder_license").alias("license"), F.coalesce("similarity", "got.folder_similarity").alias("similarity"), where.alias("found_in")
