@@ -5,6 +5,7 @@ from prepaylens.functions.parse import (
     month_from_mmyyyy,
     month_index,
     month_start,
+    quarter_key,
     year_month_key,
     year_month_to_index,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "month_from_mmyyyy",
     "month_index",
     "month_start",
+    "quarter_key",
     "right_closed_bin",
     "smm_to_cpr",
     "year_month_key",

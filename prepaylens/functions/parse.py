@@ -64,6 +64,13 @@ def year_month_key(index: str | Column) -> Column:
     )
 
 
+def quarter_key(index: str | Column) -> Column:
+    """Month index to its calendar quarter, like ``2022Q1``."""
+    i = _col(index)
+    quarter = F.format_string("%04dQ%d", F.floor(i / 12).cast("int"), (F.floor(i % 12 / 3) + 1).cast("int"))
+    return F.when(i.isNotNull(), quarter)
+
+
 def year_month_to_index(c: str | Column) -> Column:
     """``YYYY-MM`` key to a month index, NULL when the key is malformed."""
     c = _col(c)

@@ -45,7 +45,9 @@ def relative_value_trades(
     )
     df = coupon_returns(df)
     by_coupon = Window.partitionBy("coupon_bucket").orderBy("year_month")
-    df = df.withColumn("pnl", F.lag("position").over(by_coupon) * F.col("price_return"))
+    # No position earns nothing of an infinite return either: 0 x infinity is left out.
+    earned = F.lag("position").over(by_coupon) * F.col("price_return")
+    df = df.withColumn("pnl", F.nanvl(earned, F.lit(None).cast("double")))
     running = by_coupon.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn("cum_pnl", F.when(F.col("pnl").isNotNull(), F.sum("pnl").over(running)))
 

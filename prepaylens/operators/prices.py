@@ -101,7 +101,22 @@ def coupon_zscores(prices: DataFrame, expanding: bool = False) -> DataFrame:
 def coupon_returns(prices: DataFrame) -> DataFrame:
     """Add ``price_return`` over the coupon's previous month present, however far back.
 
-    NULL on a coupon's first month and when the previous price is 0.
+    NULL on a coupon's first month.  After a price of 0 the return is infinite
+    with the price's sign, or NULL when the price is still 0.
     """
     w = Window.partitionBy("coupon_bucket").orderBy("year_month")
-    return prices.withColumn("price_return", F.try_divide(F.col("price"), F.lag("price").over(w)) - 1.0)
+    before = F.lag("price").over(w)
+    change = F.when(before != 0, F.col("price") / before - 1.0).when(
+        (before == 0) & (F.col("price") != 0), F.signum("price") * F.lit(float("inf"))
+    )
+    return prices.withColumn("price_return", change)
+
+
+def coupon_quotes(wide: DataFrame, date_format: str = QUOTE_DATE_FORMAT) -> DataFrame:
+    """Wide export to one (quote_date, coupon_bucket, price) row per quote; repeats kept, unreadable dates NULL."""
+    cols = [c for c in COUPON_COLUMNS if c in wide.columns]
+    quotes = F.array(
+        *[F.struct(F.lit(COUPON_COLUMNS[c]).alias("coupon_bucket"), F.col(c).cast("double").alias("price")) for c in cols]
+    )
+    rows = wide.select(F.try_to_date("quote_date", date_format).alias("quote_date"), F.inline(quotes))
+    return rows.where(F.col("price").isNotNull() & ~F.isnan("price"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prepaylens.plans.actual import _MONTH_SQL
 from prepaylens.session import scratch_path
 from prepaylens.sources.sampling import sample_per_group
 from prepaylens.sources.tables import loan_months, tape_lines
-from prepaylens.sources.tape import DEFAULT_QUARTERS, ingest_lines, load_quarters as load_quarters_op, origination_fields
+from prepaylens.sources.tape import DEFAULT_QUARTERS, ingest_lines, load_quarters as load_quarters_op
+from prepaylens.sources.tape import origination_fields, quarantine_lines
 
 
 def ingest_raw_tape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,11 @@ def ingest_raw_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(tape_lines(spark, data_dir), out)
 
 
+def tape_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the raw tape that can't be used, each with its reason; the usable ones are written as a tape."""
+    return quarantine_lines(tape_lines(spark, data_dir), scratch_path(spark, "tape"), scratch_path(spark, "quarantine"))
+
+
 def loan_origination_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origination, first-payment and maturity months and the true age of each loan-month of the raw tape."""
     return origination_fields(tape_lines(spark, data_dir))
@@ -53,3 +60,12 @@ INGEST_RAW_TAPE_SQL = (
 
 LOAD_QUARTERS_SQL = """SELECT * FROM loan_months WHERE quarter IN
 ('2022Q1', '2022Q2', '2022Q3', '2022Q4', '2023Q1', '2023Q2', '2023Q3', '2023Q4')"""
+
+TAPE_LINE_QUARANTINE_SQL = f"""
+WITH t AS (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM tape_lines),
+f AS (SELECT *, string_split(text, '|') AS f FROM t),
+r AS (SELECT *, CASE WHEN text = '' THEN 'blank' WHEN len(f) < 45 THEN 'short'
+    WHEN f[2] IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A') THEN 'no_loan'
+    WHEN ({_MONTH_SQL.format(c="f[3]")}) IS NULL THEN 'bad_month'
+    WHEN row_number() OVER (PARTITION BY file_name, text ORDER BY line_no) > 1 THEN 'repeat' END AS reason FROM f)
+SELECT line_no, file_name, reason, line FROM r WHERE reason IS NOT NULL"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepaylens.operators.backtest import backtest_stats, monthly_pnl, portfolio_curves, relative_value_trades
-from prepaylens.operators.prices import coupon_returns, coupon_zscores, monthly_prices
+from prepaylens.operators.prices import coupon_quotes, coupon_returns, coupon_zscores, monthly_prices
+from prepaylens.sources.external import read_price_csv
 from prepaylens.sources.tables import fncl_prices
 
 
@@ -36,6 +37,11 @@ def coupon_price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vendor_price_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """One quote per day and coupon from a vendor's delimited price export."""
+    return coupon_quotes(read_price_csv(spark, path))
+
+
 def standin_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     pools = _dated_monthly(spark, data_dir).withColumn("cpr_model", F.lit(0.0))
     return relative_value_trades(pools)
@@ -104,9 +110,11 @@ FROM m"""
 
 COUPON_PRICE_RETURNS_SQL = (
     _DATED_SQL
-    + """SELECT year_month, coupon_bucket, price,
-  price / nullif(lag(price) OVER (PARTITION BY coupon_bucket ORDER BY year_month), 0) - 1 AS price_return
-FROM m"""
+    + """, b AS (SELECT *, lag(price) OVER (PARTITION BY coupon_bucket ORDER BY year_month) AS before FROM m)
+SELECT year_month, coupon_bucket, price,
+  CASE WHEN before <> 0 THEN price / before - 1
+       WHEN before = 0 AND price <> 0 THEN sign(price) * CAST('infinity' AS DOUBLE) END AS price_return
+FROM b"""
 )
 
 _STANDIN_SQL = (

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from prepaylens.functions.parse import month_from_mmyyyy
+from prepaylens.functions.parse import month_from_mmyyyy, month_index
 from prepaylens.sources.tables import TAPE_COLUMNS
 
 # Field position (from 0) of each tape column in a raw record.
@@ -49,20 +49,68 @@ def quarter_of_file(file_name: F.Column) -> F.Column:
     return F.regexp_replace(base, r"\.csv$", "")
 
 
+def record_text(line: str = "line") -> Column:
+    """A delivered line without the one carriage return that may end it."""
+    return F.regexp_replace(F.col(line), r"\r\z", "")
+
+
+def record_fields(text: str | Column) -> Column:
+    return F.split(text, r"\|", -1)
+
+
+def tape_fields(fields: str = "_f") -> list[Column]:
+    """The tape's columns, but for the quarter, picked from an array of record fields."""
+    picked = []
+    for name, pos in FIELD_POSITIONS.items():
+        raw = F.get(F.col(fields), F.lit(pos))
+        picked.append(F.when(~raw.isin(*MISSING_TOKENS), raw).alias(name))
+    return picked
+
+
 def parse_tape_lines(lines: DataFrame, line: str = "line", file_name: str = "file_name") -> DataFrame:
     """(file_name, line) rows to the sixteen-column text tape; empty lines dropped.
 
     One carriage return at a line's end isn't part of its last field.
     """
-    text = F.regexp_replace(F.col(line), r"\r\z", "")
     df = lines.where(F.col(line).isNotNull() & (F.col(line) != ""))
-    df = df.select(text.alias("_line"), quarter_of_file(F.col(file_name)).alias("quarter"))
-    df = df.select(F.split("_line", r"\|", -1).alias("_f"), "quarter")
-    fields = {}
-    for name, pos in FIELD_POSITIONS.items():
-        raw = F.when(F.size("_f") > pos, F.col("_f").getItem(pos))
-        fields[name] = F.when(~raw.isin(*MISSING_TOKENS), raw)
-    return df.select(*[fields[c].alias(c) if c != "quarter" else F.col("quarter") for c in TAPE_COLUMNS])
+    df = df.select(record_fields(record_text(line)).alias("_f"), quarter_of_file(F.col(file_name)).alias("quarter"))
+    return df.select(*tape_fields(), "quarter").select(*TAPE_COLUMNS)
+
+
+def line_fault(text: str = "text") -> Column:
+    """Why a record can't be a tape row: 'blank', 'short', 'no_loan' or 'bad_month'; NULL when it can."""
+    f = record_fields(text)
+    loan, month = F.get(f, F.lit(FIELD_POSITIONS["LOAN_ID"])), F.get(f, F.lit(FIELD_POSITIONS["ACT_PERIOD"]))
+    return (
+        F.when(F.col(text).isNull() | (F.col(text) == ""), "blank")
+        .when(F.size(f) <= max(FIELD_POSITIONS.values()), "short")
+        .when(loan.isin(*MISSING_TOKENS), "no_loan")
+        .when(month_index(month).isNull(), "bad_month")
+    )
+
+
+def quarantine_lines(lines: DataFrame, tape_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write usable lines as tape rows and the others, with a reason, to a quarantine.
+
+    ``lines`` holds (line_no, file_name, line) with unique line numbers.  Of equal
+    records in one file the first is usable and the others are 'repeat'.  The
+    tape also keeps each row's ``line_no``.  First lines are found by a partial
+    aggregate, so a record repeated very often costs no more to shuffle than
+    another; the quarantine then looks up line numbers, which spread evenly.
+    Returns the written quarantine.
+    """
+    read = lines.select("line_no", "file_name", "line", record_text().alias("text"))
+    read = read.withColumn("fault", line_fault())
+    usable = read.where(F.col("fault").isNull()).groupBy("file_name", "text").agg(F.min("line_no").alias("line_no"))
+    tape = usable.select(
+        record_fields("text").alias("_f"), quarter_of_file(F.col("file_name")).alias("quarter"), "line_no"
+    )
+    write_tape(tape.select(*tape_fields(), "line_no", "quarter"), tape_dir)
+    kept = lines.sparkSession.read.schema("line_no bigint").parquet(tape_dir).select("line_no")
+    rejected = read.join(kept, "line_no", "left_anti")
+    rejected = rejected.select("line_no", "file_name", F.coalesce("fault", F.lit("repeat")).alias("reason"), "line")
+    rejected.write.parquet(quarantine_dir)
+    return lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_dir)
 
 
 def origination_fields(lines: DataFrame) -> DataFrame:
@@ -71,7 +119,7 @@ def origination_fields(lines: DataFrame) -> DataFrame:
     Months come as ``MMYYYY``, the age as whole months; anything else is NULL.
     Lines without a loan id are left out.
     """
-    f = F.split(F.regexp_replace("line", r"\r\z", ""), r"\|", -1)
+    f = record_fields(record_text())
     at = {"loan_id": 1, "act_period": 2, "orig": 13, "first": 14, "matures": 18, "age": 15}
     raw = lines.select(*[F.get(f, F.lit(i)).alias(name) for name, i in at.items()])
     raw = raw.select(*[F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name)).alias(name) for name in at])
