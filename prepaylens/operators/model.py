@@ -281,8 +281,10 @@ def _standardised(train: DataFrame, columns: list[tuple[str, Column]], moments:
     )
 
 
-def _design(train: DataFrame, columns: list[tuple[str, Column]], levels: dict[str, list[str]], label: str) -> DataFrame:
-    """Numeric design columns x0.., one code per category c0.. and the label.
+def design_codes(
+    train: DataFrame, columns: list[tuple[str, Column]], levels: dict[str, list[str]], label: str, *others: Column
+) -> DataFrame:
+    """Numeric design columns x0.., one code per category c0.., the label and ``others``.
 
     A code is the 1-based place of the row's level among ``levels``, 0 for the
     reference level, unknown levels and NULL.
@@ -295,19 +297,27 @@ def _design(train: DataFrame, columns: list[tuple[str, Column]], levels: dict[st
         *[expr.cast("double").alias(f"x{i}") for i, (_, expr) in enumerate(columns)],
         *[code.cast("short").alias(f"c{i}") for i, code in enumerate(codes)],
         F.col(label).cast("double").alias("label"),
+        *others,
     )
 
 
+def design_vectors(data: DataFrame, m: int, sizes: list[int], *others: str) -> DataFrame:
+    """The ``m`` numeric columns, the dummies of all codes and the label as one vector ``v``, beside ``others``."""
+    from pyspark.ml.feature import VectorAssembler
+
+    dummies = [(F.col(f"c{i}") == k + 1).cast("double") for i, size in enumerate(sizes) for k in range(size)]
+    names = [f"x{i}" for i in range(m + len(dummies))] + ["label"]
+    wide = data.select(*names[:m], *[d.alias(f"x{m + i}") for i, d in enumerate(dummies)], "label", *others)
+    return VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(wide).select("v", *others)
+
+
 def _summarise(data: DataFrame, m: int, sizes: list[int]):
     """One tree aggregate: row count, means and population deviations of x, and the label mean."""
     import numpy as np
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Summarizer
 
     p = m + sum(sizes)
-    dummies = [(F.col(f"c{i}") == k + 1).cast("double") for i, size in enumerate(sizes) for k in range(size)]
-    wide = data.select(*[f"x{i}" for i in range(m)], *[d.alias(f"x{m + i}") for i, d in enumerate(dummies)], "label")
-    vec = VectorAssembler(inputCols=wide.columns, outputCol="v", handleInvalid="keep").transform(wide)
+    vec = design_vectors(data, m, sizes)
     row = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
     n = int(row["count"])
     mean = row["mean"].toArray()
@@ -316,6 +326,39 @@ def _summarise(data: DataFrame, m: int, sizes: list[int]):
     return n, mean[:p], sd[:p], float(mean[p])
 
 
+def raw_design(pdf, m: int, sizes: list[int]):
+    """A batch of :func:`design_codes` rows as a matrix: numeric columns, then the dummies of all codes."""
+    import numpy as np
+
+    dummies = [pdf[f"c{i}"].to_numpy()[:, None] == np.arange(1, size + 1) for i, size in enumerate(sizes)]
+    return np.hstack([pdf[[f"x{i}" for i in range(m)]].to_numpy(dtype=float), *dummies])
+
+
+def with_ones(raw, center, scale):
+    """Standardised columns and a last column of ones for the intercept."""
+    import numpy as np
+
+    return np.hstack([(raw - center) / scale, np.ones((len(raw), 1))])
+
+
+def newton_terms(x, y, beta, w_pos: float, w_neg: float):
+    """Gradient, Hessian and weighted log-loss of some rows at ``beta``, as one vector that can be summed."""
+    import numpy as np
+
+    s = np.where(y == 1.0, w_pos, w_neg)
+    z = x @ beta
+    mu = 1.0 / (1.0 + np.exp(-z))
+    hess = (x * (s * mu * (1.0 - mu))[:, None]).T @ x
+    # log(1 + e^z) - y z, computed stably.
+    loss = np.sum(s * (np.logaddexp(0.0, z) - y * z))
+    return np.concatenate([x.T @ (s * (mu - y)), hess.ravel(), [loss]])
+
+
+def split_terms(terms, k: int):
+    """A summed vector of :func:`newton_terms` for ``k`` coefficients, taken apart."""
+    return terms[:k], terms[k:k + k * k].reshape(k, k), float(terms[-1])
+
+
 def _newton_pass(data: DataFrame, beta, m: int, sizes: list[int], center, scale, w_pos: float, w_neg: float):
     """One distributed pass: weighted log-loss, gradient and Hessian at ``beta``.
 
@@ -328,9 +371,6 @@ def _newton_pass(data: DataFrame, beta, m: int, sizes: list[int], center, scale,
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
-    names = [f"x{i}" for i in range(m)]
-    b = np.asarray(beta, dtype=float)
-    mu_x, sc_x = np.asarray(center, dtype=float), np.asarray(scale, dtype=float)
     k = m + sum(sizes) + 1
 
     def partials(batches):
@@ -338,25 +378,44 @@ def _newton_pass(data: DataFrame, beta, m: int, sizes: list[int], center, scale,
 
         acc = np.zeros(k + k * k + 1)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            dummies = [pdf[f"c{i}"].to_numpy()[:, None] == np.arange(1, size + 1) for i, size in enumerate(sizes)]
-            raw = np.hstack([pdf[names].to_numpy(dtype=float), *dummies])
-            x = np.hstack([(raw - mu_x) / sc_x, np.ones((len(pdf), 1))])
-            y = pdf["label"].to_numpy(dtype=float)
-            s = np.where(y == 1.0, w_pos, w_neg)
-            z = x @ b
-            mu = 1.0 / (1.0 + np.exp(-z))
-            acc[:k] += x.T @ (s * (mu - y))
-            acc[k:k + k * k] += ((x * (s * mu * (1.0 - mu))[:, None]).T @ x).ravel()
-            # log(1 + e^z) - y z, computed stably.
-            acc[-1] += float(np.sum(s * (np.logaddexp(0.0, z) - y * z)))
+            if len(pdf):
+                x = with_ones(raw_design(pdf, m, sizes), center, scale)
+                acc += newton_terms(x, pdf["label"].to_numpy(dtype=float), beta, w_pos, w_neg)
         yield pd.DataFrame({"v": [acc.tolist()]})
 
     parts = data.mapInPandas(partials, "v array<double>")
     total = parts.select(Summarizer.sum(array_to_vector("v")).alias("t")).first()["t"]
-    arr = total.toArray()
-    return arr[:k], arr[k:k + k * k].reshape(k, k), float(arr[-1])
+    return split_terms(total.toArray(), k)
+
+
+def newton_steps(k: int, total_weight: float, c: float, max_iter: int, tol: float):
+    """Newton's method for one fit of ``k`` coefficients, the last an unpenalised intercept.
+
+    A generator: it yields coefficients, is sent their summed (gradient, Hessian,
+    loss), and returns (coefficients, steps) once a step is below ``tol``.  So the
+    caller decides how the sums are made, and may serve several fits in one pass.
+    """
+    import numpy as np
+
+    pen = np.full(k, 1.0 / (c * total_weight))
+    pen[-1] = 0.0
+    beta = np.zeros(k)
+    prev_obj, prev_beta, step = None, None, None
+    for iterations in range(1, max_iter + 1):
+        g, h, loss = yield beta
+        obj = loss / total_weight + 0.5 * float(np.sum(pen * beta * beta))
+        if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
+            step = step / 2.0
+            beta = prev_beta - step
+            if np.abs(step).max() < tol:
+                return prev_beta, iterations
+            continue
+        step = np.linalg.solve(h / total_weight + np.diag(pen), g / total_weight + pen * beta)
+        prev_obj, prev_beta = obj, beta
+        beta = beta - step
+        if np.abs(step).max() < tol:
+            return beta, iterations
+    raise RuntimeError(f"the fit did not converge to {tol} within {max_iter} steps")
 
 
 def fit_logit_newton(
@@ -385,7 +444,7 @@ def fit_logit_newton(
     m, sizes = len(columns), [len(lvls) for lvls in levels.values()]
     names = [name for name, _ in columns] + [f"{cat}_{lvl}" for cat, lvls in levels.items() for lvl in lvls]
     p = len(names)
-    data = _design(train, columns, levels, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = design_codes(train, columns, levels, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n, center, sd, pos_rate = _summarise(data, m, sizes)
         n_pos = int(round(pos_rate * n))
@@ -394,31 +453,14 @@ def fit_logit_newton(
             raise ValueError("the training split needs both classes to fit a logistic model")
         scale = np.where(sd > 0, sd, 1.0)
         w_pos, w_neg = (n / (2.0 * n_pos), n / (2.0 * n_neg)) if balanced else (1.0, 1.0)
-        total_weight = w_pos * n_pos + w_neg * n_neg
-        pen = np.full(p + 1, 1.0 / (c * total_weight))
-        pen[-1] = 0.0
-        beta = np.zeros(p + 1)
-        prev_obj, prev_beta, step = None, None, None
-        iterations = 0
-        for iterations in range(1, max_iter + 1):
-            g, h, loss = _newton_pass(data, beta, m, sizes, center, scale, w_pos, w_neg)
-            obj = loss / total_weight + 0.5 * float(np.sum(pen * beta * beta))
-            if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
-                step = step / 2.0
-                beta = prev_beta - step
-                if np.abs(step).max() < tol:
-                    beta = prev_beta
-                    break
-                continue
-            grad = g / total_weight + pen * beta
-            hess = h / total_weight + np.diag(pen)
-            step = np.linalg.solve(hess, grad)
-            prev_obj, prev_beta = obj, beta
-            beta = beta - step
-            if np.abs(step).max() < tol:
+        steps = newton_steps(p + 1, w_pos * n_pos + w_neg * n_neg, c, max_iter, tol)
+        beta = next(steps)
+        while True:
+            try:
+                beta = steps.send(_newton_pass(data, beta, m, sizes, center, scale, w_pos, w_neg))
+            except StopIteration as done:
+                beta, iterations = done.value
                 break
-        else:
-            raise RuntimeError(f"the fit did not converge to {tol} within {max_iter} steps")
     finally:
         data.unpersist()
     terms = tuple(

@@ -23,6 +23,7 @@ from prepaylens.operators.backtest import (
     relative_value_trades,
 )
 from prepaylens.operators.curves import calibration_table, pr_points, roc_auc, roc_points
+from prepaylens.operators.market import rate_lookup
 from prepaylens.operators.model import (
     FitResult,
     LinearScorer,
@@ -41,11 +42,13 @@ from prepaylens.operators.pools import cpr_scatter_range as scatter_op
 from prepaylens.operators.pools import cpr_by_month as cpr_by_month_op
 from prepaylens.operators.pools import model_pools, pool_matrix_long, with_cpr_error
 from prepaylens.operators.prices import monthly_prices
+from prepaylens.operators.scenarios import shocked_pools
 from prepaylens.operators.stats import histogram, kernel_density, pearson
+from prepaylens.operators.walk_forward import walk_forward
 from prepaylens.plans.features import PANEL_COLUMNS_SQL
 from prepaylens.plans.panel import input_key, prepared_panel
 from prepaylens.session import broadcast_if_small, scratch_path
-from prepaylens.sources.tables import fncl_prices, scorer_weights
+from prepaylens.sources.tables import fncl_prices, market_rates, scorer_weights
 
 
 @dataclass(frozen=True)
@@ -148,6 +151,17 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(score_rows(test, run.fit.scorer), "smm_pred", "y_next")
 
 
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of every month under a fit on the months before it."""
+    return walk_forward(_lazy_panel(spark, data_dir))
+
+
+def rate_shock_pool_cpr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool CPR of the latest month when market rates move, by the frozen scorer."""
+    rates = rate_lookup(market_rates(spark, data_dir))
+    return shocked_pools(_lazy_panel(spark, data_dir), rates, _frozen_scorer(spark, data_dir))
+
+
 def balanced_and_corrected(panel: DataFrame, fit: FitResult) -> DataFrame:
     scored = score_rows(panel, fit.scorer, "smm_balanced")
     return score_rows(scored, fit.scorer.shifted(fit.prior_shift), "smm_corrected")
