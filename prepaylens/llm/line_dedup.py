@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from prepaylens.llm.common import id_and_text, stored
@@ -159,7 +160,5 @@ def drop_repeated_lines(
                 columns += [pa.array(before, pa.int64()), pa.array(gone, pa.int64())] if counts else []
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, *(counts or ())])
 
-    schema = docs.schema
-    for c in counts or ():
-        schema = schema.add(c, "long")
+    schema = StructType([*docs.schema.fields, *(StructField(c, LongType()) for c in counts or ())])
     return joined.mapInArrow(rewrite, schema)
