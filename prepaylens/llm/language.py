@@ -3,8 +3,8 @@
 A text becomes a vector of byte trigrams, weighted by TF-IDF and normalised.
 Each language's sample is clustered on the sphere, as one language comes in
 several registers, and a text gets the language of the centroid with the largest
-cosine.  A text that lies much further from all centroids than any sample text of
-its length is rejected.
+cosine.  A text that comes no closer to any centroid than texts of one language come
+to those of another is rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ UNKNOWN = "und"
 #: Texts of fewer than 2 ** (SHORT - 1) trigrams say too little to be rejected.
 SHORT = 7
 
+#: A centroid stands for at least this part of its language's sample, so that odd or mislabelled texts get none.
+LEAST_SHARE = 0.02
+
 #: ASCII letters in lower case and bytes of other characters stay; all else is a blank.
 LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
@@ -56,12 +59,12 @@ def _size_class(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, term weights, and the smallest cosine accepted for each length class."""
+    """Centroids with their languages, term weights, and the smallest cosine accepted."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least: np.ndarray
+    least: float
 
     def similarities(self, counts: np.ndarray) -> np.ndarray:
         return _unit((np.log1p(counts) * self.weights).astype(np.float32)) @ self.centroids.T
@@ -76,34 +79,75 @@ class LanguageModel:
         score = np.clip(near[np.arange(len(near)), best].astype(float), 0, 1)
         known = np.array([has_letter(t) for t in texts], bool)
         languages = [self.languages[i] if k else UNKNOWN for i, k in zip(best.tolist(), known.tolist())]
-        return languages, np.where(known, score, 0), known & (score >= self.least[np.minimum(_size_class(counts), len(self.least) - 1)])
+        return languages, np.where(known, score, 0), known & ((score >= self.least) | (_size_class(counts) < SHORT))
 
 
 def _cluster(rows: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
-    """Spherical k-means; starts from rows far apart, so it gives the same result every time."""
-    picked = [0]
-    while len(picked) < min(k, len(rows)):
-        picked.append(int((rows @ rows[picked].T).max(1).argmin()))
-    centres = rows[picked]
+    """Spherical k-means without clusters of few rows; gives the same result every time.
+
+    It starts from the mean and from rows far from it and each other, though not the
+    farthest, which are odd ones.
+    """
+    centres = _unit(rows.mean(0, keepdims=True))
+    few = max(2, int(np.ceil(LEAST_SHARE * len(rows))))
+    while len(centres) < min(k, len(rows)):
+        far = np.argsort((rows @ centres.T).max(1), kind="stable")[min(2 * few, len(rows) - 1)]
+        centres = np.concatenate([centres, rows[far : far + 1]])
     for _ in range(rounds):
         nearest = (rows @ centres.T).argmax(1)
         centres = np.stack([_unit(rows[nearest == i].sum(0)) if (nearest == i).any() else centres[i] for i in range(len(centres))])
-    return centres
+    members = np.bincount((rows @ centres.T).argmax(1), minlength=len(centres))
+    return centres[members >= min(few, members.max())]
+
+
+def _least_cosine(near: np.ndarray, own: np.ndarray, long: np.ndarray, strictness: float, floor: float) -> float:
+    """The bound below which a text is in none of the languages.
+
+    ``near`` has the cosines of sample texts to all centroids, ``own`` tells which of
+    these are of the text's language, and ``long`` which texts can be rejected.
+    """
+    long = long if long.any() else ~long
+    near, own = near[long], own[long]
+    lowest = floor * float(np.median(near.max(1)))
+    if own.all():
+        return lowest
+    mine, other = np.where(own, near, -1).max(1), np.where(own, -1, near).max(1)
+    right = other < mine  # others may be labelled wrongly
+    return max(lowest, float(np.quantile(other[right] if right.any() else other, strictness)))
+
+
+def learn(counts: np.ndarray, langs: np.ndarray, centroids: int = 4, strictness: float = 0.99, floor: float = 0.25) -> LanguageModel:
+    """The model of sample texts, given by their trigram counts and languages."""
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
+    rows = _unit((np.log1p(counts) * weights).astype(np.float32))
+    names, centres = [], []
+    for lang in sorted(set(langs)):
+        own = _cluster(rows[langs == lang], centroids)
+        names += [lang] * len(own)
+        centres.append(own)
+    if not names:
+        return LanguageModel([], np.zeros((0, 1 << DIMENSIONS)), weights, 0.0)
+    centres = np.concatenate(centres)
+    least = _least_cosine(rows @ centres.T, langs[:, None] == np.array(names, object), _size_class(counts) >= SHORT, strictness, floor)
+    return LanguageModel(names, centres, weights, least)
 
 
 def fit_languages(
-    docs: DataFrame, sample_rows: int = 2000, centroids: int = 4, tolerance: float = 0.4, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, sample_rows: int = 2000, centroids: int = 4, strictness: float = 0.99, floor: float = 0.25,
+    id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> LanguageModel:
     """Learn from about ``sample_rows`` labelled texts, an even share of them from each language.
 
     Rows without language or text don't count.  Texts are accepted down to
-    ``tolerance`` times the smallest cosine that sample texts of like or greater
-    length have to their nearest centroid; very short ones always are.
+    the cosine that the part ``strictness`` of the sample texts stays below with all
+    centroids of other languages, but never below ``floor`` times the median cosine to
+    the nearest centroid: with one language, or a few very unlike ones, others tell
+    too little.  Very short texts are always accepted.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 0))
     per_lang = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}  # a row per language
     if not per_lang:
-        return LanguageModel([], np.zeros((0, 1 << DIMENSIONS)), np.zeros(1 << DIMENSIONS), np.zeros(1))
+        return LanguageModel([], np.zeros((0, 1 << DIMENSIONS)), np.zeros(1 << DIMENSIONS), 0.0)
     share = sample_rows / len(per_lang)
     part = F.create_map(*[F.lit(x) for lang, n in sorted(per_lang.items()) for x in (lang, min(1.0, share / n))])
     drawn = F.pmod(F.xxhash64(F.col(id_col), F.octet_length(text_col)), F.lit(1 << 30)) < part[F.col(lang_col)] * (1 << 30)
@@ -119,21 +163,7 @@ def fit_languages(
     counts = np.zeros((sample.num_rows, 1 << DIMENSIONS), np.float32)
     for i, (cells, n) in enumerate(zip(sample.column("cells").to_pylist(), sample.column("n").to_pylist())):
         counts[i, np.frombuffer(cells, "<u2")] = np.frombuffer(n, "<u4")
-    langs = np.array(sample.column("lang").to_pylist(), object)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
-    rows = _unit((np.log1p(counts) * weights).astype(np.float32))
-    names, centres = [], []
-    for lang in sorted(set(langs)):
-        own = _cluster(rows[langs == lang], centroids)
-        names += [lang] * len(own)
-        centres.append(own)
-    model = LanguageModel(names, np.concatenate(centres) if centres else np.zeros((0, 1 << DIMENSIONS)), weights, np.zeros(1))
-    if names:
-        near, size = model.similarities(counts).max(1), _size_class(counts)
-        # Longer texts come closer to a centroid, so the bound for a length is that of it and all above.
-        seen = [near[size >= s].min() for s in range(size.max() + 1)]
-        model.least = np.array([0.0] * SHORT + [tolerance * x for x in seen[SHORT:]])
-    return model
+    return learn(counts, np.array(sample.column("lang").to_pylist(), object), centroids, strictness, floor)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -216,6 +216,19 @@ def test_far_texts_are_rejected_and_no_labels_give_no_language(labelled):
     assert {r.lang_pred for r in identify_languages(labelled, unlabelled).collect()} == {language.UNKNOWN}
 
 
+@pytest.mark.parametrize("unlearnt", [*WORDS])
+def test_texts_of_a_language_left_out_of_training_are_rejected(spark, labelled, unlearnt):
+    # Made-up odd texts: one word over and over, and one with the wrong language.
+    others = [lang for lang in WORDS if lang != unlearnt]
+    odd = spark.createDataFrame([(910, "qua " * 400, others[0]), (911, " ".join(WORDS[unlearnt].split() * 5), others[1])], labelled.schema)
+    usual = labelled.where("doc_id < 900 AND text IS NOT NULL")
+    model = fit_languages(usual.where(f"lang <> '{unlearnt}' AND doc_id % 4 <> 2").union(odd))
+    kept = {r.lang: r["count"] for r in keep_recognised(usual.where(f"lang = '{unlearnt}' OR doc_id % 4 = 2"), model).groupBy("lang").count().collect()}
+    assert kept == {lang: 15 for lang in others}
+    alone = fit_languages(usual.where(f"lang = '{others[0]}'"))
+    assert {r.lang for r in keep_recognised(usual, alone).select("lang").distinct().collect()} == {others[0]}
+
+
 ITEM = "Which of the seven rivers flows past the old mill, and how long did the miller wait for its water to rise?"
 
 
