@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -259,6 +260,33 @@ def test_licenses_from_notices_and_directories(spark):
     assert scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).count() == len(files)
 
 
+GPL_HEADER = """{0} This program is free software: you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation, either version {1} of the License, or
+{0} (at your option) any later version.
+{0}
+{0} This program is distributed in the hope that it will be useful,
+{0} but WITHOUT ANY WARRANTY; without even the implied warranty of
+{0} MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+import this
+"""
+LICENSE_FOLDER = Path("/usr/share/common-licenses")
+
+
+def test_licenses_of_wrapped_headers(spark):
+    texts = {"GPL-3.0": GPL_HEADER.format("#", 3), "GPL-2.0": GPL_HEADER.format("//", 2), "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0"}
+    files = spark.createDataFrame([(name, f"{name}/a.py", text) for name, text in texts.items()], "doc_id string, path string, text string")
+    assert {r.doc_id: r.license for r in scan_licenses(files).collect()} == {name: name for name in texts}
+
+
+@pytest.mark.skipif(not LICENSE_FOLDER.is_dir(), reason="needs the licence texts of a Debian system")
+def test_licenses_of_whole_texts_cover_their_directories(spark):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause"}
+    files = [row for name in names for row in ((name, f"{name}/COPYING", (LICENSE_FOLDER / name).read_text()), (name, f"{name}/src/a.py", "import this"))]
+    got = {(r.doc_id, r.license, r.found_in) for r in scan_licenses(spark.createDataFrame(files, "doc_id string, path string, text string")).collect()}
+    assert got == {(name, license, where) for name, license in names.items() for where in ("licence file", "directory")}
+
+
 def test_empty_tables_give_empty_results(docs, labelled):
     none = docs.where("false")
     for result in (
