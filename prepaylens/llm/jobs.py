@@ -12,7 +12,9 @@ from prepaylens.llm.decontaminate import find_benchmark_items
 from prepaylens.llm.language import fit_languages, identify_languages, in_training_part
 from prepaylens.llm.licenses import scan_licenses
 from prepaylens.llm.line_dedup import drop_repeated_lines
+from prepaylens.llm.mixing import mix_sources, word_count
 from prepaylens.llm.packing import pack_documents
+from prepaylens.llm.phrases import collocations, frequent_phrases
 from prepaylens.llm.sharding import shard_documents
 from prepaylens.llm.simhash import near_duplicates
 from prepaylens.llm.token_files import read_token_files, write_token_files
@@ -80,3 +82,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return find_benchmark_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs sources 5, 2, 1 in turn and has 1.5 times all words."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mix = mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most prefer each other's company."""
+    return collocations(frequent_phrases(table(spark, data_dir, "documents"), least=100, longest=5), best=2000)
