@@ -15,7 +15,7 @@ only let a few more phrases be counted.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ BITS_PER_PHRASE, MOST_BITS = 16, 29
 SLICES = 64
 
 #: Words whose phrases a task counts together.
-TOGETHER = 3_000_000
+TOGETHER = 1_500_000
 
 #: Lower case for A-Z, blanks for tabs; punctuation and line ends become a byte that UTF-8 doesn't use.
 BREAK = b"\xff"
@@ -52,6 +52,14 @@ COUNTS = "lang string, n_words int, phrase string, proposed boolean, n long"
 PARTS = 64
 
 
+class Numbers(dict):
+    """Numbers words from 0 as they are first looked up; it starts with one entry, for breaks."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self) - 1
+        return number
+
+
 def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases from those of all their words but the last, and of the last."""
     h = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words
@@ -124,13 +132,13 @@ def phrase_filter(phrases: DataFrame) -> PhraseFilter:
     return out
 
 
-def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: PhraseFilter, before: PhraseFilter | None):
+def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: PhraseFilter, before: PhraseFilter | None, eager: bool):
     """(words per phrase, phrases, whether proposed, counts) of a language's phrases, by length.
 
     ``ids`` numbers the words of all pieces, with -1 between pieces.  A phrase is
     counted if both its parts without an end word are in ``held``.  With ``before``,
     phrases whose parts both were in that filter are passed over, as they have been
-    counted; parts that haven't been are taken to be frequent.
+    counted; if ``eager``, parts that haven't been are taken to be frequent.
     """
     texts, hashes = pa.array(words, pa.string()), _hashed(words)
     at = np.flatnonzero(ids >= 0)
@@ -147,7 +155,7 @@ def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: P
             return
         frequent, known = proposed, np.zeros(len(here), bool)
         if before:
-            frequent, known = proposed | ~counted, counted & before.holds(here)
+            frequent, known = proposed | (~counted if eager else False), counted & before.holds(here)
         flags = np.zeros((2, len(ids) + 1), bool)
         flags[0, at], flags[1, at] = frequent[names], known[names]
         go = flags[0, at] & flags[0, at + 1]
@@ -159,7 +167,7 @@ def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: P
         names, counted = inverse.astype(np.int64), flags[1, at[first]] & flags[1, at[first] + 1]
 
 
-def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: PhraseFilter | None = None) -> DataFrame:
+def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: PhraseFilter | None = None, eager: bool = False) -> DataFrame:
     """Exact counts of the phrases in ``held`` and of their negative border, over (lang, text as bytes) rows.
 
     Without ``before`` that includes all single words, and an empty phrase for the
@@ -170,7 +178,7 @@ def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: Phr
     def run(batches):
         held, before = sent.value
         waiting: dict[str, list[np.ndarray]] = {}
-        known: dict[bytes, int] = {BREAK: -1}
+        known = Numbers({BREAK: -1})
         size = 0
 
         def flush():
@@ -179,8 +187,8 @@ def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: Phr
                 ids, used = np.concatenate(parts), np.zeros(len(words) + 1, bool)
                 used[ids] = True  # -1 is the last place
                 renumbered = np.append(np.cumsum(used[:-1]) - 1, -1)
-                own = [w for w, u in zip(words, used.tolist()) if u]
-                for k, phrases, proposed, n in _count(lang, renumbered[ids], own, longest, held, before):
+                own = list(compress(words, used.tolist()))
+                for k, phrases, proposed, n in _count(lang, renumbered[ids], own, longest, held, before, eager):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), k, np.int32)), phrases, pa.array(proposed), pa.array(n, pa.int64())],
                         names=["lang", "n_words", "phrase", "proposed", "n"],
@@ -190,29 +198,28 @@ def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: Phr
             langs = batch.column("lang").to_pylist()
             for i, lang in enumerate(langs):
                 words = (batch.column("text")[i].as_py().translate(SIGNS) + BREAK).replace(BREAK, b" \xff ").split()
-                fresh = set(words).difference(known)
-                known.update(zip(fresh, count(len(known) - 1)))
                 waiting.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
                 size += len(words)
                 if size > TOGETHER:
                     yield from flush()
-                    waiting, known, size = {}, {BREAK: -1}, 0
+                    waiting, known, size = {}, Numbers({BREAK: -1}), 0
         yield from flush()
 
-    counts = docs.mapInArrow(run, COUNTS)
+    # Dealt by phrase before they are summed: most border phrases are rare, so summing them in each task first saves little.
+    counts = docs.mapInArrow(run, COUNTS).repartition("lang", "phrase")
     return counts.groupBy("lang", "n_words", "phrase", "proposed").agg(F.sum("n").alias("n"))
 
 
-def _closed(docs: DataFrame, longest: int, least: int, proposals: DataFrame | None, name: str) -> DataFrame:
-    """All phrases that occur ``least`` times, with a second pass if the negative border holds any."""
-    wanted = (F.col("n") >= least) | (F.col("n_words") == 0)
-    held = phrase_filter(proposals) if proposals else PhraseFilter()
-    counts = stored(count_phrases(docs, longest, held).where(wanted), name)
-    if counts.where(~F.col("proposed") & (F.col("n_words") < longest)).isEmpty():
-        return counts.drop("proposed")
-    known = counts.where("n_words > 0").drop("proposed")
-    more = phrase_filter(known.unionByName(proposals) if proposals else known)
-    return counts.unionByName(stored(count_phrases(docs, longest, more, held).where(wanted), name)).drop("proposed")
+def _proposals(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Phrases that occur ``least`` times in a sample, found one length after the other."""
+    held, before, found = PhraseFilter(), None, None
+    while True:
+        counts = count_phrases(docs, longest, held, before).where((F.col("n") >= least) & (F.col("n_words") > 0))
+        counts = stored(counts, "sampled-phrases")
+        found = counts if found is None else found.unionByName(counts)
+        if counts.where(~F.col("proposed") & (F.col("n_words") < longest)).isEmpty():
+            return found.select("lang", "n_words", "phrase")
+        held, before = phrase_filter(found), held
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -223,11 +230,19 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col
     Overlapping occurrences count.  The row with ``n_words`` 0 has the number of all
     words of the language.  A null language is ``und``, a null text empty.
     """
-    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), utf8(text_col).alias("text"))
-    drawn = docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(SAMPLE)) == 0)
-    drawn = stored(drawn.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), utf8(text_col).alias("text")), "phrase-sample")
-    sampled = _closed(drawn, longest, max(2, int(least / SAMPLE * LOWERED)), None, "sampled-phrases")
-    return _closed(texts, longest, least, sampled.where("n_words > 0"), "phrase-counts")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), utf8(text_col).alias("text"))
+    drawn = stored(texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLE)) == 0).drop("id"), "phrase-sample")
+    texts = texts.drop("id")
+    proposals = _proposals(drawn, longest, max(2, int(least / SAMPLE * LOWERED)))
+
+    wanted = (F.col("n") >= least) | (F.col("n_words") == 0)
+    held = phrase_filter(proposals)
+    found = stored(count_phrases(texts, longest, held).where(wanted), "phrase-counts")
+    if not found.where(~F.col("proposed") & (F.col("n_words") < longest)).isEmpty():
+        known = found.where("n_words > 0").select("lang", "n_words", "phrase").unionByName(proposals)
+        missed = count_phrases(texts, longest, phrase_filter(known), held, eager=True).where(wanted)
+        found = found.unionByName(stored(missed, "missed-phrase-counts"))
+    return found.drop("proposed")
 
 
 def collocations(frequent: DataFrame, best: int = 2000, absorbed_percent: int = 100) -> DataFrame:
