@@ -4,13 +4,16 @@ Frequent phrases are found by Toivonen's method.  A sample of the documents
 proposes phrases.  One pass over all documents then counts the proposals exactly,
 and with them their negative border: phrases that weren't proposed although the
 same phrase without its first word and without its last word both were.  If no
-phrase of the border is frequent, no frequent phrase was missed.  Otherwise those
-found join the proposals, and an expansion pass counts the border that they open up.
-It takes phrases that it meets for the first time to be frequent and counts longer
-ones along with them, so it leaves no further border behind.
-
-Tasks find out by a Bloom filter whether a phrase was proposed.  Its false alarms
-only let a few more phrases be counted.
+phrase of the border is frequent, no frequent phrase was missed.  Otherwise an
+expansion pass counts those found and the border that they open up.  It takes
+phrases that it meets for the first time to be frequent and counts longer ones
+along with them, so it leaves no further border behind.
+
+Most border phrases are rare, and there are very many.  They are counted by a short
+key, a hash, and only keys that reach the threshold have their phrases counted
+by their words in the expansion pass.  Phrases that share a key, like the false
+alarms of the Bloom filter that tells tasks what was proposed, only let a few more
+phrases be counted.
 """
 
 from __future__ import annotations
@@ -45,8 +48,11 @@ TOGETHER = 1_500_000
 BREAK = b"\xff"
 SIGNS = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else BREAK[0] if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 
-#: ``proposed`` tells whether the filter held the phrase when it was counted.
-COUNTS = "lang string, n_words int, phrase string, proposed boolean, n long"
+#: Bits of a phrase's key.
+KEY_BITS = 42
+
+#: ``phrase`` is null for phrases that are counted by their key only.
+COUNTS = "key long, lang string, phrase string, n long"
 
 #: Parts in which a language's phrases are ranked before the best of each part meet.
 PARTS = 64
@@ -78,108 +84,108 @@ class PhraseFilter:
         self.width = bits - SLICES.bit_length() + 1
         self.data = np.zeros((SLICES, 1 << (self.width - 3)), np.uint8)
 
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        found, part = np.ones(len(hashes), bool), _slice(hashes)
-        for at, bit in _places(hashes, self.width):
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        found, (part, places) = np.ones(len(keys), bool), _places(keys, self.width)
+        for at, bit in places:
             found &= self.data[part, at] & bit > 0
         return found
 
 
-def _slice(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(65 - SLICES.bit_length())).astype(np.int64)
-
-
-def _places(hashes: np.ndarray, width: int):
-    """(byte, bit) of both bits of each hash within its slice."""
-    for at in (hashes, hashes >> np.uint64(28)):
-        at = at & np.uint64((1 << width) - 1)
-        yield (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+def _places(keys: np.ndarray, width: int):
+    """The slice of each key, and (byte, bit) of both its bits there."""
+    spread = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    spread ^= spread >> np.uint64(32)
+    spread *= np.uint64(0xD6E8FEB86659FD93)
+    within = [(spread >> np.uint64(shift)) & np.uint64((1 << width) - 1) for shift in (0, 28)]
+    places = [((at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)) for at in within]
+    return (spread >> np.uint64(65 - SLICES.bit_length())).astype(np.int64), places
 
 
 def phrase_filter(phrases: DataFrame) -> PhraseFilter:
-    """A filter of (lang, n_words, phrase) rows.  Its size follows their number, up to ``MOST_BITS``.
+    """A filter of the column ``key``.  Its size follows the number of rows, up to ``MOST_BITS``.
 
-    Phrases are dealt to tasks by slice, so that no two tasks fill the same part.
+    Keys are dealt to tasks by slice, so that no two tasks fill the same part.
     """
     out = PhraseFilter(min(MOST_BITS, max(16, (BITS_PER_PHRASE * phrases.count()).bit_length())))
     width = out.width
 
-    def hashed(batches):
+    def place(batches):
         for batch in batches:
-            lengths = batch.column("n_words").to_numpy()
-            hashes = _hashed(batch.column("lang").to_pylist())
-            for k in np.unique(lengths).tolist():
-                rows = np.flatnonzero(lengths == k)
-                words = pc.split_pattern(batch.column("phrase").take(pa.array(rows)), " ").flatten().to_pylist()
-                for column in _hashed(words).reshape(-1, k).T:
-                    hashes[rows] = _longer(hashes[rows], column)
-            yield pa.RecordBatch.from_arrays([pa.array(_slice(hashes)), pa.array(hashes.view(np.int64))], names=["slice", "hash"])
+            part, _ = _places(batch.column("key").to_numpy(), width)
+            yield pa.RecordBatch.from_arrays([pa.array(part), batch.column("key")], names=["slice", "key"])
 
     def fill(batches):
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
-            slices, hashes = batch.column("slice").to_numpy(), batch.column("hash").to_numpy().view(np.uint64)
+            slices, places = _places(batch.column("key").to_numpy(), width)
             for s in np.unique(slices).tolist():
-                part = parts.setdefault(s, np.zeros(1 << (width - 3), np.uint8))
-                for at, bit in _places(hashes[slices == s], width):
-                    np.bitwise_or.at(part, at, bit)
+                part, here = parts.setdefault(s, np.zeros(1 << (width - 3), np.uint8)), slices == s
+                for at, bit in places:
+                    np.bitwise_or.at(part, at[here], bit[here])
         yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array([p.tobytes() for p in parts.values()], pa.binary())], names=["slice", "data"])
 
-    rows = phrases.select("lang", "n_words", "phrase").mapInArrow(hashed, "slice long, hash long")
+    rows = phrases.select("key").mapInArrow(place, "slice long, key long")
     filled = rows.repartition("slice").mapInArrow(fill, "slice long, data binary").toArrow()
     for s, data in zip(*(filled.column(c).to_pylist() for c in ("slice", "data"))):
         out.data[s] = np.frombuffer(data, np.uint8)
     return out
 
 
-def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: PhraseFilter, before: PhraseFilter | None, eager: bool):
-    """(words per phrase, phrases, whether proposed, counts) of a language's phrases, by length.
+def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: PhraseFilter, before: PhraseFilter | None, what: str):
+    """(keys, phrases or None, counts) of a language's phrases, by length.
 
     ``ids`` numbers the words of all pieces, with -1 between pieces.  A phrase is
-    counted if both its parts without an end word are in ``held``.  With ``before``,
-    phrases whose parts both were in that filter are passed over, as they have been
-    counted; if ``eager``, parts that haven't been are taken to be frequent.
+    looked at if both its parts without an end word are in ``held``.  It was seen in
+    an earlier pass if both are in ``before``.  ``what`` is to be counted:
+
+    * ``sample``: by key, phrases that weren't seen;
+    * ``all``: phrases in ``held``, and by key those of their border;
+    * ``missed``: phrases that were added to ``held``, and those that weren't seen.
+      The latter are taken to be frequent.
     """
     texts, hashes = pa.array(words, pa.string()), _hashed(words)
     at = np.flatnonzero(ids >= 0)
     names, phrases = ids[at], texts
     here = _longer(np.full(len(words), xxh3_64_intdigest(lang), np.uint64), hashes)
-    n, counted = np.bincount(names, minlength=len(words)), np.full(len(words), before is not None)
-    if not before:
-        yield 0, pa.array([""]), np.ones(1, bool), np.array([len(at)])
+    n, seen = np.bincount(names, minlength=len(words)), np.full(len(words), before is not None)
+    if what == "all":
+        yield np.zeros(1, np.int64), pa.array([""]), np.array([len(at)])
     for k in range(1, longest + 1):
-        proposed = held.holds(here)
-        if not counted.all():
-            yield k, phrases.filter(pa.array(~counted)), proposed[~counted], n[~counted]
+        keys = (here >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+        frequent = held.holds(keys)
+        old = seen & before.holds(keys) if before else seen
+        by_key = {"sample": ~seen, "all": ~frequent, "missed": np.zeros(len(keys), bool)}[what]
+        by_words = {"sample": np.zeros(len(keys), bool), "all": frequent, "missed": ~seen | (frequent & ~old)}[what]
+        yield keys[by_key], None, n[by_key]
+        if by_words.any():
+            yield keys[by_words], phrases.filter(pa.array(by_words)), n[by_words]
         if k == longest:
             return
-        frequent, known = proposed, np.zeros(len(here), bool)
-        if before:
-            frequent, known = proposed | (~counted if eager else False), counted & before.holds(here)
+        if what == "missed":
+            frequent |= ~seen
         flags = np.zeros((2, len(ids) + 1), bool)
-        flags[0, at], flags[1, at] = frequent[names], known[names]
+        flags[0, at], flags[1, at] = frequent[names], old[names]
         go = flags[0, at] & flags[0, at + 1]
         at, names = at[go], names[go]
         pairs, first, inverse, n = np.unique(names << 32 | ids[at + k], return_index=True, return_inverse=True, return_counts=True)
         last = pairs & 0xFFFFFFFF
         here = _longer(here[pairs >> 32], hashes[last])
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), texts.take(pa.array(last)), " ")
-        names, counted = inverse.astype(np.int64), flags[1, at[first]] & flags[1, at[first] + 1]
+        if what != "sample":
+            phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), texts.take(pa.array(last)), " ")
+        names, seen = inverse.astype(np.int64), flags[1, at[first]] & flags[1, at[first] + 1]
 
 
-def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: PhraseFilter | None = None, eager: bool = False) -> DataFrame:
-    """Exact counts of the phrases in ``held`` and of their negative border, over (lang, text as bytes) rows.
+def count_phrases(docs: DataFrame, longest: int, what: str, held: PhraseFilter, before: PhraseFilter | None = None) -> DataFrame:
+    """(key, lang, phrase, n) over (lang, text as bytes) rows; see ``_count`` for what is counted.
 
-    Without ``before`` that includes all single words, and an empty phrase for the
-    number of words.  With it, phrases that were counted with ``before`` are left out.
+    An empty phrase has the number of words.
     """
     sent = docs.sparkSession.sparkContext.broadcast((held, before))
 
     def run(batches):
         held, before = sent.value
         waiting: dict[str, list[np.ndarray]] = {}
-        known = Numbers({BREAK: -1})
-        size = 0
+        known, size = Numbers({BREAK: -1}), 0
 
         def flush():
             words = list(known)[1:]
@@ -188,11 +194,9 @@ def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: Phr
                 used[ids] = True  # -1 is the last place
                 renumbered = np.append(np.cumsum(used[:-1]) - 1, -1)
                 own = list(compress(words, used.tolist()))
-                for k, phrases, proposed, n in _count(lang, renumbered[ids], own, longest, held, before, eager):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), k, np.int32)), phrases, pa.array(proposed), pa.array(n, pa.int64())],
-                        names=["lang", "n_words", "phrase", "proposed", "n"],
-                    )
+                for keys, phrases, n in _count(lang, renumbered[ids], own, longest, held, before, what):
+                    named = [pa.nulls(len(n), pa.string())] * 2 if phrases is None else [pa.array([lang] * len(n), pa.string()), phrases]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), *named, pa.array(n, pa.int64())], names=["key", "lang", "phrase", "n"])
 
         for batch in batches:
             langs = batch.column("lang").to_pylist()
@@ -205,21 +209,21 @@ def count_phrases(docs: DataFrame, longest: int, held: PhraseFilter, before: Phr
                     waiting, known, size = {}, Numbers({BREAK: -1}), 0
         yield from flush()
 
-    # Dealt by phrase before they are summed: most border phrases are rare, so summing them in each task first saves little.
-    counts = docs.mapInArrow(run, COUNTS).repartition("lang", "phrase")
-    return counts.groupBy("lang", "n_words", "phrase", "proposed").agg(F.sum("n").alias("n"))
+    # Dealt by key before they are summed: most phrases are rare, so summing them in each task first saves little.
+    counts = docs.mapInArrow(run, COUNTS).repartition("key")
+    return counts.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _proposals(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """Phrases that occur ``least`` times in a sample, found one length after the other."""
+    """Keys of the phrases that occur ``least`` times in a sample, found one length after the other."""
     held, before, found = PhraseFilter(), None, None
-    while True:
-        counts = count_phrases(docs, longest, held, before).where((F.col("n") >= least) & (F.col("n_words") > 0))
-        counts = stored(counts, "sampled-phrases")
-        found = counts if found is None else found.unionByName(counts)
-        if counts.where(~F.col("proposed") & (F.col("n_words") < longest)).isEmpty():
-            return found.select("lang", "n_words", "phrase")
+    for _ in range(longest):
+        more = stored(count_phrases(docs, longest, "sample", held, before).where(F.col("n") >= least).select("key"), "sampled-phrases")
+        if more.isEmpty():
+            break
+        found = more if found is None else found.unionByName(more)
         held, before = phrase_filter(found), held
+    return more if found is None else found
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -235,14 +239,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col
     texts = texts.drop("id")
     proposals = _proposals(drawn, longest, max(2, int(least / SAMPLE * LOWERED)))
 
-    wanted = (F.col("n") >= least) | (F.col("n_words") == 0)
     held = phrase_filter(proposals)
-    found = stored(count_phrases(texts, longest, held).where(wanted), "phrase-counts")
-    if not found.where(~F.col("proposed") & (F.col("n_words") < longest)).isEmpty():
-        known = found.where("n_words > 0").select("lang", "n_words", "phrase").unionByName(proposals)
-        missed = count_phrases(texts, longest, phrase_filter(known), held, eager=True).where(wanted)
-        found = found.unionByName(stored(missed, "missed-phrase-counts"))
-    return found.drop("proposed")
+    wanted = (F.col("n") >= least) | (F.col("phrase") == "")
+    counts = stored(count_phrases(texts, longest, "all", held).where(wanted), "phrase-counts")
+    found = counts.where("phrase IS NOT NULL")
+    if not counts.where("phrase IS NULL").isEmpty():
+        more = phrase_filter(counts.select("key").unionByName(proposals))
+        found = found.unionByName(stored(count_phrases(texts, longest, "missed", more, held).where(wanted), "missed-phrases"))
+    return found.select("lang", F.expr("IF(phrase = '', 0, size(split(phrase, ' ')))").alias("n_words"), "phrase", "n")
 
 
 def collocations(frequent: DataFrame, best: int = 2000, absorbed_percent: int = 100) -> DataFrame:
