@@ -6,12 +6,16 @@ is split into eight blocks of eight bits: fingerprints within ``RADIUS`` bits ag
 to two bits in some block, so looking up each block finds all of them.  Each item
 found is then compared exactly, by weighted Jaccard similarity of the shingles.
 
+An item of fewer than five words is a single shingle of that many words, and is found
+where the same words stand.  In scripts without blanks each character is a word.
+
 Only windows with at least one shingle of some item are fingerprinted, as others
 have similarity zero.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -42,16 +46,29 @@ REGION = 1 << 15
 LEAKS = "item_id long, similarity double, start_word long, n_words long"
 
 
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """A hash of each run of five words; none for shorter texts."""
+#: Characters of scripts that are written without blanks, in UTF-8: Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile(rb"((?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xe3[\x81-\xbf]|[\xe4-\xe9][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf])[\x80-\xbf])")
+
+#: Punctuation of those scripts, from the ideographic blank on, and full-width signs.
+SIGNS = re.compile(rb"\xe3\x80[\x80-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]")
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word."""
+    if not text.isascii():
+        text = UNSPACED.sub(rb" \1 ", SIGNS.sub(b" ", text))
     words = text.translate(WORDS).split()
-    n = len(words) - SHINGLE_WORDS + 1
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of each run of ``size`` words, given those of the words; none for shorter texts."""
+    n = len(words) - size + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    h = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     out = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n]
+    for i in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     out ^= out >> np.uint64(32)  # spread each word's influence over all bits
     out *= np.uint64(0xD6E8FEB86659FD93)
     return out ^ (out >> np.uint64(32))
@@ -75,27 +92,38 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], least: float):
         self.least, self.by_size = least, {}
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words: the items of each hash
         sizes: dict[int, list] = {}
         for item, text in items:
-            hashes = shingle_hashes(text)
-            if len(hashes):
+            words = word_hashes(text)
+            hashes = shingles(words)
+            if 0 < len(words) < SHINGLE_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(int(shingles(words, len(words))[0]), []).append(item)
+            elif len(words):
                 sizes.setdefault(len(hashes), []).append((item, hashes))
         for n, group in sorted(sizes.items()):
             prints = np.stack([np.packbits(_sums(h)[-1] * 2 > n, bitorder="little") for _, h in group])
             tables = np.stack([CLOSE[:, prints[:, block]] for block in range(8)])  # block, byte value, item
             self.by_size[n] = (group, prints, tables)
         self.shingles = np.unique(np.concatenate([h for g in sizes.values() for _, h in g])) if sizes else np.zeros(0, np.uint64)
+        self.short_hashes = {n: np.array(sorted(items), np.uint64) for n, items in self.short.items()}
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.shingles >> np.uint64(42)] = True
 
     def find(self, text: bytes) -> list[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window of each item found in a text."""
-        hashes = shingle_hashes(text)
+        words = word_hashes(text)
+        hashes = shingles(words)
+        best: dict[int, tuple[float, int, int]] = {}
+        for n, wanted in self.short_hashes.items():
+            found, first = np.unique(shingles(words, n), return_index=True)
+            same = np.isin(found, wanted)
+            for h, at in zip(found[same].tolist(), first[same].tolist()):
+                best |= dict.fromkeys(self.short[n][h], (1.0, at, n))
         hits = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
         if len(hits):
             at = np.minimum(np.searchsorted(self.shingles, hashes[hits]), len(self.shingles) - 1)
             hits = hits[self.shingles[at] == hashes[hits]]
-        best: dict[int, tuple[float, int, int]] = {}
         longest = max(self.by_size, default=0)
         while len(hits):
             here, hits = hits[hits < hits[0] + REGION], hits[hits >= hits[0] + REGION]
@@ -142,7 +170,8 @@ def find_benchmark_items(
 
     Case, punctuation and white space don't matter.  The row describes the most
     similar window; ``similarity`` is at least ``min_similarity``.  Items of fewer
-    than five words, or without id, are too short to tell and are passed over.
+    than five words are found where exactly these words stand.  Items without id or
+    without any word are passed over, and so are null texts.
     Rows without id and repeated rows are searched like any other; an empty table
     on either side gives no rows.
     """
@@ -168,7 +197,7 @@ def find_benchmark_items(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; columns stay as they are."""
+    """``docs`` without the rows that hold a benchmark item; columns stay as they are.  Null texts hold none."""
     for sent in _indexes(benchmark, min_similarity, item_col, "text"):
 
         def run(batches, sent=sent):

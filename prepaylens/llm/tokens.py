@@ -17,8 +17,8 @@ import numpy as np
 #: For texts with other white space: cuts before a blank or line feed between word characters.
 CUT = re.compile(r"(?<=[\w.,;:!?])(?=[ \n]\w)")
 
-#: Distinct stretches of text that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Characters that a Python worker remembers before it starts afresh; each stretch of text counts as 24 more.
+REMEMBERED = 32_000_000
 
 #: A private-use character that separates stretches handed to the tokenizer together.
 MARK = "\ue000"
@@ -59,17 +59,31 @@ class Encoder:
         self.line_feed = 4 * len(self._ids("\n"))
         self.mark = self._ids(" " + MARK)
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.stops: dict[str, bytes] = {}
+        self.joined: dict[str, bool] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _joins(self, letter: str) -> bool:
+        """Whether a sign behind this character may be encoded along with it.
+
+        Normalising turns some letters into a letter and a combining mark, which joins the sign.
+        """
+        if letter not in self.joined:
+            normal = self.tokenizer.normalizer
+            text = normal.normalize_str(letter) if normal else letter
+            self.joined[letter] = not (letter.isalnum() and text[-1:].isalnum())
+        return self.joined[letter]
+
     def _learn(self, parts: list[str]) -> None:
         """Add the ids of new stretches; full stops and commas after a word are looked up apart from it."""
         known, cut = self.known, []
         for p in parts:
             word = p.rstrip(".,")
-            cut.append((p, word, p[len(word) :]) if word and word[-1].isalnum() else (p, p, ""))
+            cut.append((p, word, p[len(word) :]) if word and not self._joins(word[-1]) else (p, p, ""))
+            self.size += len(p) + 24
         ids = self._separate([w for w in dict.fromkeys(w for _, w, _ in cut) if w not in known])
         for p, word, end in cut:
             if end not in self.stops:
@@ -97,8 +111,9 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         out = []
         for at in range(0, len(texts), 256):
-            if len(self.known) > REMEMBERED:
+            if self.size > REMEMBERED:
                 self.known.clear()
+                self.size = 0
             known, block = self.known, []
             for text in texts[at : at + 256]:
                 text = text.decode("utf-8", "replace")
