@@ -62,6 +62,65 @@ def survival_by_age(tape: DataFrame) -> DataFrame:
     )
 
 
+def exits_by_age(tape: DataFrame) -> DataFrame:
+    """Share of each vintage's fixed-rate loans that left by each age, per kind of exit.
+
+    A loan leaves with its first row that has a zero-balance code for its own month;
+    others are observed up to their last report.  Shares are those of an
+    Aalen-Johansen estimate: exits of one kind among the loans still observed, times
+    the share of loans that had stayed until then.  At every age they add up to 1 with
+    ``survival``.  Every code found has a row at every age, and prepayment ('01') in
+    any case.
+
+    The tape is reduced to one row per loan by partial aggregates; after the counts
+    per vintage, duration and code, tables have a row per vintage and month.
+    """
+    rows = tape.where(is_fixed_rate() & F.col("LOAN_ID").isNotNull()).select(
+        F.col("LOAN_ID").alias("loan_id"),
+        F.lpad("Zero_Bal_Code", 2, "0").alias("code"),
+        (F.col("Zero_Bal_Code") != "").alias("coded"),
+        month_index("ACT_PERIOD").alias("month_idx"),
+        month_index("ZB_DTE").alias("zb_month_idx"),
+    )
+    left = F.when(F.col("coded") & (F.col("zb_month_idx") == F.col("month_idx")), F.struct("month_idx", "code"))
+    loans = (
+        rows.where(F.col("month_idx").isNotNull())
+        .groupBy("loan_id")
+        .agg(F.min("month_idx").alias("start"), F.max("month_idx").alias("last"), F.min(left).alias("exit"))
+    )
+    age = F.coalesce("exit.month_idx", "last") - F.col("start")
+    ended = loans.groupBy(quarter_key("start").alias("vintage"), age.alias("age_m"), F.col("exit.code").alias("code")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    by_code = F.map_from_entries(F.collect_list(F.when(F.col("code").isNotNull(), F.struct("code", "n"))))
+    ended = ended.groupBy("vintage", "age_m").agg(F.sum("n").alias("n_ended"), by_code.alias("exits"))
+
+    # Ages at which no loan ended get a row too: each count also fills the gap before it.
+    by_age = Window.partitionBy("vintage").orderBy("age_m")
+    so_far = by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.sequence(F.coalesce(F.lag("age_m").over(by_age) + 1, F.lit(0)), F.col("age_m"))
+    ages = ended.withColumn("gap", gap).select("*", F.explode("gap").alias("age")).withColumn("here", F.expr("age = age_m"))
+    codes = F.flatten(F.collect_set(F.map_keys("exits")).over(Window.partitionBy(F.lit(0))))
+    ages = ages.select(
+        "vintage",
+        F.col("age").alias("age_m"),
+        F.expr("IF(here, n_ended, 0)").alias("n_ended"),
+        F.expr("IF(here, exits, map_filter(exits, (k, v) -> false))").alias("exits"),
+        F.array_union(F.array(F.lit("01")), codes).alias("codes"),
+    )
+    at_risk = F.sum("n_ended").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    all_exits = F.aggregate(F.map_values("exits"), F.lit(0).cast("long"), lambda a, b: a + b)
+    ages = ages.withColumn("n_at_risk", at_risk)
+    ages = ages.withColumn("survival", F.product(1.0 - all_exits / F.col("n_at_risk")).over(so_far))
+    ages = ages.withColumn("stayed", F.lag("survival", 1, 1.0).over(by_age))
+
+    kinds = ages.select("*", F.explode("codes").alias("exit_code"))
+    kinds = kinds.withColumn("n_exits", F.coalesce(F.try_element_at("exits", F.col("exit_code")), F.lit(0)))
+    leaving = F.sum(F.col("n_exits") / F.col("n_at_risk") * F.col("stayed"))
+    share = leaving.over(Window.partitionBy("vintage", "exit_code").orderBy("age_m").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return kinds.select("vintage", F.col("age_m").cast("int"), "exit_code", "n_at_risk", "n_exits", "survival", share.alias("exit_share"))
+
+
 def origination_records(lines: DataFrame) -> DataFrame:
     """Fixed-rate loan-months of raw tape lines with their note rate and origination month, repeats removed."""
     f = record_fields(record_text())

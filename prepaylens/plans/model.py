@@ -23,6 +23,8 @@ from prepaylens.operators.backtest import (
     relative_value_trades,
 )
 from prepaylens.operators.curves import calibration_table, pr_points, roc_auc, roc_points
+from prepaylens.operators.features import NUMERIC_FEATURES, drop_incomplete
+from prepaylens.operators.isotonic import calibrate, isotonic_steps
 from prepaylens.operators.market import rate_lookup
 from prepaylens.operators.model import (
     FitResult,
@@ -46,9 +48,9 @@ from prepaylens.operators.scenarios import shocked_pools
 from prepaylens.operators.stats import histogram, kernel_density, pearson
 from prepaylens.operators.walk_forward import walk_forward
 from prepaylens.plans.features import PANEL_COLUMNS_SQL
-from prepaylens.plans.panel import input_key, prepared_panel
+from prepaylens.plans.panel import featured_loan_months, input_key, prepared_panel
 from prepaylens.session import broadcast_if_small, scratch_path
-from prepaylens.sources.tables import fncl_prices, market_rates, scorer_weights
+from prepaylens.sources.tables import fncl_prices, loan_months, market_rates, scorer_weights
 
 
 @dataclass(frozen=True)
@@ -113,6 +115,16 @@ def score_panel_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("loan_id", "act_period_dt", "year_month", "orig_rate", "y_next", "smm_pred")
 
 
+def isotonic_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model-panel row's frozen score, and the monthly prepayment probability that the panel shows at such scores."""
+    rows = featured_loan_months(loan_months(spark, data_dir), market_rates(spark, data_dir))
+    scored = score_rows(drop_incomplete(rows, NUMERIC_FEATURES), _frozen_scorer(spark, data_dir), "score")
+    path = scratch_path(spark, "frozen_scores")  # the fit and the result read the same scores
+    scored.select("loan_id", "act_period", "y_next", "score").write.parquet(path)
+    scored = spark.read.parquet(path)
+    return calibrate(scored, "score", isotonic_steps(scored, "score", "y_next"))
+
+
 def frozen_pool_cpr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and actual pool CPR from the frozen scorer."""
     scored = score_rows(_lazy_panel(spark, data_dir), _frozen_scorer(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepaylens.operators.market import rate_lookup
-from prepaylens.operators.vintages import origination_records, s_curve_by_vintage, survival_by_age
+from prepaylens.operators.vintages import exits_by_age, origination_records, s_curve_by_vintage, survival_by_age
 from prepaylens.plans.actual import _MONTH_SQL, _NUM_SQL
 from prepaylens.sources.tables import loan_months, market_rates, tape_lines
 
@@ -15,6 +15,11 @@ def vintage_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival_by_age(loan_months(spark, data_dir))
 
 
+def competing_exits_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each vintage's loans that left by each age, by prepayment and by every other kind of exit."""
+    return exits_by_age(loan_months(spark, data_dir))
+
+
 def coupon_s_curve_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepayment rate per coupon, origination quarter and 25bp of refinancing incentive."""
     records = origination_records(tape_lines(spark, data_dir))
@@ -40,6 +45,32 @@ SELECT a.vintage, CAST(a.age AS INTEGER) AS age_m, a.n_at_risk, a.n_prepaid,
   product(1 - b.n_prepaid / b.n_at_risk) AS survival
 FROM n a JOIN n b ON a.vintage = b.vintage AND b.age <= a.age GROUP BY ALL"""
 
+COMPETING_EXITS_BY_VINTAGE_SQL = f"""
+WITH r AS (
+  SELECT LOAN_ID, lpad(Zero_Bal_Code, 2, '0') AS code, {_MONTH_SQL.format(c="ACT_PERIOD")} AS mi,
+    Zero_Bal_Code <> '' AND {_MONTH_SQL.format(c="ZB_DTE")} = {_MONTH_SQL.format(c="ACT_PERIOD")} AS gone
+  FROM loan_months WHERE upper(PRODUCT) = 'FRM'
+), l AS (
+  SELECT min(mi) AS s, coalesce(min(mi) FILTER (gone), max(mi)) - min(mi) AS dur, arg_min(code, mi) FILTER (gone) AS code
+  FROM r WHERE mi IS NOT NULL GROUP BY LOAN_ID
+), d AS (SELECT printf('%04dQ%d', s // 12, s % 12 // 3 + 1) AS vintage, dur, code FROM l),
+ages AS (SELECT vintage, unnest(range(max(dur) + 1)) AS age FROM d GROUP BY 1),
+n AS (
+  SELECT a.vintage, a.age, count(*) AS risk, count(*) FILTER (code IS NOT NULL AND dur = age) AS gone
+  FROM ages a JOIN d ON a.vintage = d.vintage AND d.dur >= a.age GROUP BY ALL
+), v AS (
+  SELECT a.vintage, a.age, a.risk, product(1 - b.gone / b.risk) AS survival
+  FROM n a JOIN n b ON a.vintage = b.vintage AND b.age <= a.age GROUP BY ALL
+), p AS (SELECT *, lag(survival, 1, 1) OVER (PARTITION BY vintage ORDER BY age) AS stayed FROM v),
+c AS (SELECT '01' AS code UNION SELECT code FROM d WHERE code IS NOT NULL),
+e AS (
+  SELECT p.*, c.code, (SELECT count(*) FROM d WHERE d.vintage = p.vintage AND d.dur = p.age AND d.code = c.code) AS gone
+  FROM p CROSS JOIN c
+)
+SELECT vintage, CAST(age AS INTEGER) AS age_m, code AS exit_code, risk AS n_at_risk, gone AS n_exits, survival,
+  sum(gone / risk * stayed) OVER (PARTITION BY vintage, code ORDER BY age) AS exit_share
+FROM e"""
+
 COUPON_S_CURVE_BY_VINTAGE_SQL = f"""
 WITH f AS (SELECT DISTINCT string_split(regexp_replace(line, '\\r$', ''), '|') AS f FROM tape_lines),
 c AS (SELECT f[2] AS loan, f[3] AS m, f[8] AS r, f[14] AS o, f[44] AS code, f[45] AS z FROM f
