@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import pytest
+
 from prepaylens.plans.actual import actual_pool_table
 from prepaylens.sources.tables import loan_months, tape_lines
 from prepaylens.sources.tape import parse_tape_lines
 from prepaylens.streaming.counts import stream_quarter_row_counts
 from prepaylens.streaming.ingest import stream_tape_ingest
+from prepaylens.streaming.loans import pool_shares, stream_loan_pools
 from prepaylens.streaming.pools import stream_actual_pool_cpr
 
 
@@ -25,7 +28,8 @@ def _rows(df):
     return sorted(rows, key=lambda r: tuple((v is not None, str(v)) for v in r))
 
 
-def test_pools_revised_across_batches_and_restart(spark, sf_small):
+@pytest.mark.parametrize("stream", [stream_actual_pool_cpr, stream_loan_pools])
+def test_pools_revised_across_batches_and_restart(spark, sf_small, stream):
     root = tempfile.mkdtemp(prefix="stream-pools-")
     src = os.path.join(root, "in")
     os.makedirs(src)
@@ -33,17 +37,24 @@ def test_pools_revised_across_batches_and_restart(spark, sf_small):
     first, second = tape.randomSplit([0.6, 0.4], seed=9)
     _split(first, src, 3)
     state, ckpt = os.path.join(root, "state"), os.path.join(root, "ckpt")
-    stream_actual_pool_cpr(spark, src, state, ckpt, files_per_batch=1)
+    stream(spark, src, state, ckpt, files_per_batch=1)
     later = os.path.join(root, "later")
     os.makedirs(later)
     _split(second, later, 2)
     for f in os.listdir(later):
         if f.endswith(".parquet"):
             os.rename(os.path.join(later, f), os.path.join(src, "late_" + f))
-    got = stream_actual_pool_cpr(spark, src, state, ckpt, files_per_batch=1)
+    got = stream(spark, src, state, ckpt, files_per_batch=1)
     assert _rows(got) == _rows(actual_pool_table(spark, sf_small))
 
 
+def test_share_of_one_loan_in_the_pools():
+    rows = [(1, 10, "a", 5.0, 0), (2, 12, "b", 5.0, 1), (3, 11, "c", 5.5, 0), (4, 13, "d", 5.0, 1), (5, 14, "e", 5.0, 0), (6, None, "f", 5.0, 0)]
+    # In order of months 10, 11, 12: the event of month 12 is the label of 11, that of 13 the label of 12.
+    assert pool_shares(rows) == {(10, 5.0, 0): 1, (11, 5.5, 1): 1, (12, 5.0, 1): 1}
+    assert pool_shares([]) == {}
+
+
 def test_quarter_counts_after_restart(spark, sf_small):
     root = tempfile.mkdtemp(prefix="stream-counts-")
     src = os.path.join(root, "in")
