@@ -51,9 +51,15 @@ SIGNS = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else BREAK[0] if b in b"
 #: Bits of a phrase's key.
 KEY_BITS = 42
 
+#: Mean number of words whose border phrases one task sums up at a time.
+LOT = 4_000_000
+
 #: ``phrase`` is null for phrases that are counted by their key only.
 COUNTS = "key long, lang string, phrase string, n long"
 
+#: On their way, such phrases are packed: the keys of one lot, less the lot's number, and their counts.
+SENT = f"lot int, keys binary, counts binary, {COUNTS}"
+
 #: Parts in which a language's phrases are ranked before the best of each part meet.
 PARTS = 64
 
@@ -175,11 +181,13 @@ def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: P
         names, seen = inverse.astype(np.int64), flags[1, at[first]] & flags[1, at[first] + 1]
 
 
-def count_phrases(docs: DataFrame, longest: int, what: str, held: PhraseFilter, before: PhraseFilter | None = None) -> DataFrame:
-    """(key, lang, phrase, n) over (lang, text as bytes) rows; see ``_count`` for what is counted.
+def count_phrases(docs: DataFrame, longest: int, what: str, least: int, held: PhraseFilter, before: PhraseFilter | None = None) -> DataFrame:
+    """(key, lang, phrase, n) of phrases that occur ``least`` times, over (lang, text as bytes) rows.
 
-    An empty phrase has the number of words.
+    See ``_count`` for what is counted.  An empty phrase has the number of words.
     """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    within = KEY_BITS - min(24, max(10, (size // 6 // LOT).bit_length()))  # bits of a key within its lot
     sent = docs.sparkSession.sparkContext.broadcast((held, before))
 
     def run(batches):
@@ -195,8 +203,18 @@ def count_phrases(docs: DataFrame, longest: int, what: str, held: PhraseFilter,
                 renumbered = np.append(np.cumsum(used[:-1]) - 1, -1)
                 own = list(compress(words, used.tolist()))
                 for keys, phrases, n in _count(lang, renumbered[ids], own, longest, held, before, what):
-                    named = [pa.nulls(len(n), pa.string())] * 2 if phrases is None else [pa.array([lang] * len(n), pa.string()), phrases]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), *named, pa.array(n, pa.int64())], names=["key", "lang", "phrase", "n"])
+                    lots = keys >> within
+                    if phrases is None:
+                        order = np.argsort(keys)
+                        lots, keys, n = lots[order], keys[order] & ((1 << within) - 1), n[order]
+                        starts = np.flatnonzero(np.diff(lots, prepend=-1))
+                        parts = [slice(a, b) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(lots)])]
+                        packed = [pa.array([column[part].astype("<u4").tobytes() for part in parts], pa.binary()) for column in (keys, n)]
+                        columns = [pa.array(lots[starts], pa.int32()), *packed, *(pa.nulls(len(starts), t) for t in kinds)]
+                    else:
+                        columns = [pa.array(lots, pa.int32()), *[pa.nulls(len(n), pa.binary())] * 2]
+                        columns += [pa.array(keys), pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lot", "keys", "counts", *names])
 
         for batch in batches:
             langs = batch.column("lang").to_pylist()
@@ -209,16 +227,42 @@ def count_phrases(docs: DataFrame, longest: int, what: str, held: PhraseFilter,
                     waiting, known, size = {}, Numbers({BREAK: -1}), 0
         yield from flush()
 
-    # Dealt by key before they are summed: most phrases are rare, so summing them in each task first saves little.
-    counts = docs.mapInArrow(run, COUNTS).repartition("key")
-    return counts.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
+    def merge(batches):
+        """Sums each lot's packed phrases, and passes the others on."""
+        lot, keys, counts = -1, [], []
+
+        def summed():
+            every, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+            n = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
+            often = n >= least
+            columns = [pa.array((lot << within) + every[often].astype(np.int64)), *[pa.nulls(int(often.sum()), pa.string())] * 2, pa.array(n[often])]
+            return pa.RecordBatch.from_arrays(columns, names=names)
+
+        for batch in batches:
+            named = batch.filter(batch.column("key").is_valid())
+            yield pa.RecordBatch.from_arrays([named.column(c) for c in names], names=names)
+            packed = batch.filter(batch.column("key").is_null())
+            for here, some, n in zip(*(packed.column(c).to_pylist() for c in ("lot", "keys", "counts"))):
+                if here != lot and keys:
+                    yield summed()
+                    keys, counts = [], []
+                lot = here
+                keys.append(np.frombuffer(some, "<u4"))
+                counts.append(np.frombuffer(n, "<u4"))
+        if keys:
+            yield summed()
+
+    names, kinds = ["key", "lang", "phrase", "n"], [pa.int64(), pa.string(), pa.string(), pa.int64()]
+    counts = docs.mapInArrow(run, SENT).repartition("lot").sortWithinPartitions("lot").mapInArrow(merge, COUNTS)
+    counts = counts.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _proposals(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """Keys of the phrases that occur ``least`` times in a sample, found one length after the other."""
     held, before, found = PhraseFilter(), None, None
     for _ in range(longest):
-        more = stored(count_phrases(docs, longest, "sample", held, before).where(F.col("n") >= least).select("key"), "sampled-phrases")
+        more = stored(count_phrases(docs, longest, "sample", least, held, before).select("key"), "sampled-phrases")
         if more.isEmpty():
             break
         found = more if found is None else found.unionByName(more)
@@ -240,12 +284,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col
     proposals = _proposals(drawn, longest, max(2, int(least / SAMPLE * LOWERED)))
 
     held = phrase_filter(proposals)
-    wanted = (F.col("n") >= least) | (F.col("phrase") == "")
-    counts = stored(count_phrases(texts, longest, "all", held).where(wanted), "phrase-counts")
+    counts = stored(count_phrases(texts, longest, "all", least, held), "phrase-counts")
     found = counts.where("phrase IS NOT NULL")
     if not counts.where("phrase IS NULL").isEmpty():
         more = phrase_filter(counts.select("key").unionByName(proposals))
-        found = found.unionByName(stored(count_phrases(texts, longest, "missed", more, held).where(wanted), "missed-phrases"))
+        found = found.unionByName(stored(count_phrases(texts, longest, "missed", least, more, held), "missed-phrases"))
     return found.select("lang", F.expr("IF(phrase = '', 0, size(split(phrase, ' ')))").alias("n_words"), "phrase", "n")
 
 

@@ -18,7 +18,7 @@ import numpy as np
 CUT = re.compile(r"(?<=[\w.,;:!?])(?=[ \n]\w)")
 
 #: Characters that a Python worker remembers before it starts afresh; each stretch of text counts as 24 more.
-REMEMBERED = 32_000_000
+REMEMBERED = 48_000_000
 
 #: A private-use character that separates stretches handed to the tokenizer together.
 MARK = "\ue000"
@@ -82,8 +82,8 @@ class Encoder:
         known, cut = self.known, []
         for p in parts:
             word = p.rstrip(".,")
-            cut.append((p, word, p[len(word) :]) if word and not self._joins(word[-1]) else (p, p, ""))
             self.size += len(p) + 24
+            cut.append((p, word, p[len(word) :]) if word and not self._joins(word[-1]) else (p, p, ""))
         ids = self._separate([w for w in dict.fromkeys(w for _, w, _ in cut) if w not in known])
         for p, word, end in cut:
             if end not in self.stops:
