@@ -9,7 +9,7 @@ from prepaylens.operators.cleaning import clean_tape as clean_tape_op
 from prepaylens.operators.cleaning import fixed_rate_rows, is_fixed_rate, parse_rows
 from prepaylens.operators.labels import label_prepayments
 from prepaylens.operators.pools import actual_pools, cpr_by_month, first_pools, pool_matrix_long
-from prepaylens.session import cut_lineage
+from prepaylens.session import store_table
 from prepaylens.sources.tables import loan_months
 
 # Delivered columns the labels and actual pools need.
@@ -71,7 +71,7 @@ def stage_summary(tape: DataFrame) -> DataFrame:
     """
     frm = F.coalesce(is_fixed_rate(), F.lit(False))
     rows = tape.select("quarter", frm.alias("frm"), *[F.when(frm, F.col(c)).alias(c) for c in LABEL_COLUMNS])
-    distinct = cut_lineage(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")))
+    distinct = store_table(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")), "distinct-rows")
     counts = distinct.groupBy("quarter").agg(
         F.sum("copies").alias("n_rows"), F.count_if("frm").cast("long").alias("n_frm")
     )
