@@ -46,6 +46,7 @@ from prepaylens.operators.pools import model_pools, pool_matrix_long, with_cpr_e
 from prepaylens.operators.prices import monthly_prices
 from prepaylens.operators.scenarios import shocked_pools
 from prepaylens.operators.stats import histogram, kernel_density, pearson
+from prepaylens.operators.uncertainty import drawn_auc, drawn_pool_correlation, spread
 from prepaylens.operators.walk_forward import walk_forward
 from prepaylens.plans.features import PANEL_COLUMNS_SQL
 from prepaylens.plans.panel import featured_loan_months, input_key, prepared_panel
@@ -199,6 +200,15 @@ def pool_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pearson(fitted_pools(spark, data_dir), "cpr_model", "cpr_actual")
 
 
+def accuracy_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC area and pool correlation of the fitted model, and their spread when loans are drawn anew."""
+    run = model_run(spark, data_dir)
+    scored = score_rows(with_split(_panel(spark, run)), run.fit.scorer)
+    auc = spread(holdout_auc(spark, data_dir).select("auc"), drawn_auc(scored.where(~F.col("is_train")), "smm_pred", "y_next"), "auc")
+    correlation = pool_correlation(spark, data_dir).select("correlation")
+    return auc.union(spread(correlation, drawn_pool_correlation(scored, "smm_pred", "y_next"), "pool_correlation"))
+
+
 def event_labels(pools: DataFrame) -> DataFrame:
     return pools.select(
         "year_month",
