@@ -108,11 +108,14 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_summary(lazy_panel(spark, data_dir))
 
 
+def age_rates(panel: DataFrame) -> DataFrame:
+    """Mean next-month label and row count per loan age in months."""
+    return panel.groupBy("age_m").agg(F.avg("y_next").alias("rate"), F.count(F.lit(1)).alias("n_rows"))
+
+
 def rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-month prepayment rate per loan age on the model panel."""
-    return lazy_panel(spark, data_dir).groupBy("age_m").agg(
-        F.avg("y_next").alias("rate"), F.count(F.lit(1)).alias("n_rows")
-    )
+    return age_rates(lazy_panel(spark, data_dir))
 
 
 def rate_by_ltv_decile(spark: SparkSession, data_dir: str) -> DataFrame:
