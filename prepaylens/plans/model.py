@@ -45,6 +45,7 @@ from prepaylens.operators.pools import cpr_by_month as cpr_by_month_op
 from prepaylens.operators.pools import model_pools, pool_matrix_long, with_cpr_error
 from prepaylens.operators.prices import monthly_prices
 from prepaylens.operators.scenarios import shocked_pools
+from prepaylens.operators.segments import crossed_fit
 from prepaylens.operators.stats import histogram, kernel_density, pearson
 from prepaylens.operators.uncertainty import drawn_auc, drawn_pool_correlation, spread
 from prepaylens.operators.walk_forward import walk_forward
@@ -157,6 +158,13 @@ def prepay_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "feature", F.col("weight").alias("coefficient"))
 
 
+def crossed_segment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of all combinations of state, purpose and channel beside the model's own features."""
+    prep = prepared_panel(spark, data_dir)
+    train = with_split(spark.read.parquet(prep.panel_path)).where(F.col("is_train"))
+    return crossed_fit(train, numeric_columns(), prep.levels)
+
+
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact loan-level ROC area of the fit on the held-out months."""
     run = model_run(spark, data_dir)

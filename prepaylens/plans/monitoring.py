@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepaylens.operators.balances import balance_changes, pool_rollforward
+from prepaylens.operators.cashflows import balances_to_repay, project_cashflows
 from prepaylens.operators.drift import model_inputs, monthly_drift
 from prepaylens.operators.market import rate_lookup
 from prepaylens.operators.servicers import servicer_records, speed_ratios
@@ -17,6 +18,11 @@ def pool_balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_rollforward(balance_changes(loan_months(spark, data_dir)))
 
 
+def coupon_cashflow_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest and principal to come from the loans still active, per coupon and month until the last is repaid."""
+    return project_cashflows(balances_to_repay(loan_months(spark, data_dir)))
+
+
 def servicer_speed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepayments per servicer against those expected from the month and coupon of its loans."""
     return speed_ratios(servicer_records(tape_lines(spark, data_dir)))
@@ -51,6 +57,31 @@ WITH r AS (
 )
 SELECT *, CASE WHEN opening <> scheduled THEN 100 * (1 - pow(1 - (curtailed + prepaid) / (opening - scheduled), 12)) END AS cpr FROM s"""
 
+# Follows each loan month by month.
+COUPON_CASHFLOW_PROJECTION_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT DISTINCT LOAN_ID, Zero_Bal_Code AS code, {_MONTH_SQL.format(c="ACT_PERIOD")} AS mi, {_MONTH_SQL.format(c="ZB_DTE")} AS zi,
+    {_NUM_SQL.format(c="ORIG_RATE")} AS rate, {_NUM_SQL.format(c="ORIG_TERM")} AS term, {_NUM_SQL.format(c="CURRENT_UPB")} AS bal
+  FROM loan_months WHERE upper(PRODUCT) = 'FRM'
+), v AS (
+  SELECT *, round_even(rate * 2, 0) / 2 AS coupon, min(mi) OVER (PARTITION BY LOAN_ID) AS first_mi, max(mi) OVER () AS last_mi
+  FROM r WHERE mi IS NOT NULL AND rate IS NOT NULL AND term > 0
+), s AS (
+  SELECT coupon, count(DISTINCT LOAN_ID) FILTER (code IN ('1', '01') AND zi = mi) / count(*) AS smm FROM v GROUP BY 1
+), f AS (
+  SELECT coupon, smm, rate / 1200 AS i, 1 AS month_no, CAST(greatest(term - 1 - (mi - first_mi), 1) AS INTEGER) AS to_go, bal AS opening
+  FROM v JOIN s USING (coupon) WHERE mi = last_mi AND bal > 0
+  UNION ALL
+  SELECT coupon, smm, i, month_no + 1, to_go - 1,
+    (opening - CASE WHEN i = 0 THEN opening / to_go ELSE opening * i / (1 - pow(1 + i, -to_go)) - opening * i END) * (1 - smm)
+  FROM f WHERE to_go > 1
+), p AS (
+  SELECT *, CASE WHEN i = 0 THEN opening / to_go ELSE opening * i / (1 - pow(1 + i, -to_go)) - opening * i END AS scheduled FROM f
+)
+SELECT coupon AS coupon_bucket, month_no, round(sum(opening), 2) AS opening, round(sum(opening * i), 2) AS interest,
+  round(sum(scheduled), 2) AS scheduled, round(sum(smm * (opening - scheduled)), 2) AS prepaid
+FROM p GROUP BY ALL"""
+
 SERVICER_SPEED_RATIO_SQL = f"""
 WITH f AS (SELECT DISTINCT string_split(regexp_replace(line, '\\r$', ''), '|') AS f FROM tape_lines),
 c AS (SELECT f[2] AS loan, f[3] AS m, f[6] AS servicer, f[8] AS r, f[44] AS code, f[45] AS z FROM f

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepaylens.operators.balances import balance_changes, pool_rollforward
+from prepaylens.operators.cashflows import balances_to_repay, project_cashflows
 from prepaylens.operators.drift import monthly_drift, training_cutoff
 from prepaylens.operators.servicers import servicer_records, speed_ratios
 from prepaylens.plans import monitoring
@@ -12,6 +13,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (monitoring.pool_balance_rollforward, monitoring.POOL_BALANCE_ROLLFORWARD_SQL),
+    (monitoring.coupon_cashflow_projection, monitoring.COUPON_CASHFLOW_PROJECTION_SQL),
     (monitoring.servicer_speed_ratio, monitoring.SERVICER_SPEED_RATIO_SQL),
     (monitoring.input_drift, monitoring.INPUT_DRIFT_SQL),
 ]
@@ -48,6 +50,29 @@ def test_parts_of_a_falling_balance(spark):
     assert pool_rollforward(balance_changes(tape.limit(0))).count() == 0
 
 
+def test_cashflows_until_the_last_loan_is_repaid(spark):
+    rows = [
+        ("a", "012022", "0", "4", "300", None, None),
+        ("a", "22022", "0", "4", "200", None, None),  # two months left
+        ("b", "022022", "0", "1", "100", None, None),  # due now
+        ("c", "012022", "0", "9", "500", None, None),
+        ("c", "022022", "0", "9", "0", "01", "022022"),  # one prepayment in five loan-months
+        ("d", "022022", "12", "3", "1000", None, None),  # two months left at 1 % a month
+        ("e", "022022", "n/a", "3", "1000", None, None),
+    ]
+    names = ["LOAN_ID", "ACT_PERIOD", "ORIG_RATE", "ORIG_TERM", "CURRENT_UPB", "Zero_Bal_Code", "ZB_DTE"]
+    tape = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).withColumn("PRODUCT", F.lit("FRM"))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in project_cashflows(balances_to_repay(tape.unionByName(tape))).collect()}
+    # opening, interest, scheduled, prepaid
+    assert got == {
+        (0.0, 1): (300.0, 0.0, 200.0, 20.0),
+        (0.0, 2): (80.0, 0.0, 80.0, 0.0),
+        (12.0, 1): (1000.0, 10.0, 497.51, 0.0),
+        (12.0, 2): (502.49, 5.02, 502.49, 0.0),
+    }
+    assert project_cashflows(balances_to_repay(tape.limit(0))).count() == 0
+
+
 def record(loan, month, servicer, rate="6.0", code="", left=""):
     fields = [""] * 50
     for at, value in {1: loan, 2: month, 5: servicer, 7: rate, 34: "FRM", 43: code, 44: left}.items():
