@@ -21,11 +21,11 @@ from xxhash import xxh3_64_intdigest
 
 from prepaylens.llm.common import id_and_text, stored
 
-#: Bits of each filter as a power of two.  The second one, 32 MB, is sent to all tasks.  Once a
-#: corpus has far more lines than bits, more unrepeated lines are suspected; results don't change.
-FILTER_BITS = 28
+#: Most bits of each filter, as a power of two.  The second one, then 128 MB, is sent to all tasks.
+#: In a corpus of far more lines than that, more unrepeated lines are suspected; results don't change.
+MOST_BITS = 30
 
-#: Bits of the slices in which filters are merged, as a power of two.
+#: Bits of the slices in which filters are merged, as a power of two, and fewest bits of a filter.
 SLICE_BITS = 23
 
 #: Bit positions that a task holds before it sends them.
@@ -38,19 +38,25 @@ def line_keys(text: bytes, min_chars: int) -> list[bytes]:
     return [k if len(k) >= min_chars and (k.isascii() or len(k.decode("utf-8", "replace")) >= min_chars) else b"" for k in keys]
 
 
-def _positions(keys: set[bytes]) -> list[int]:
+def filter_bits(texts: DataFrame, min_chars: int) -> int:
+    """Bits of a filter, as a power of two: at least 8 for every line that the texts have room for."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_BITS, max(SLICE_BITS, (8 * size // (min_chars + 1)).bit_length()))
+
+
+def _positions(keys: set[bytes], bits: int) -> list[int]:
     keys.discard(b"")
-    return [xxh3_64_intdigest(k) >> (64 - FILTER_BITS) for k in keys]
+    return [xxh3_64_intdigest(k) >> (64 - bits) for k in keys]
 
 
-def twice_seen(texts: DataFrame, min_chars: int) -> np.ndarray:
-    """The second filter's bytes: a bit is set if two documents have lines with its hash."""
+def twice_seen(texts: DataFrame, min_chars: int, size: int) -> np.ndarray:
+    """The second filter's bytes: one of its 2 ** ``size`` bits is set if two documents have lines with its hash."""
     names = ["slice", "once", "twice"]
 
     def fill(batches):
         def send(held):
             bits, n = np.unique(np.array(held, np.int64), return_counts=True)
-            cuts = np.searchsorted(bits, np.arange(0, (1 << FILTER_BITS) + 1, 1 << SLICE_BITS))
+            cuts = np.searchsorted(bits, np.arange(0, (1 << size) + 1, 1 << SLICE_BITS))
             rows = []
             for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
@@ -63,7 +69,7 @@ def twice_seen(texts: DataFrame, min_chars: int) -> np.ndarray:
             column = batch.column("text")
             for at in range(0, batch.num_rows, 256):
                 for text in column.slice(at, 256).to_pylist():
-                    held += _positions(set(line_keys(text, min_chars)))
+                    held += _positions(set(line_keys(text, min_chars)), size)
                 if len(held) > HELD:
                     yield send(held)
                     held = []
@@ -82,10 +88,10 @@ def twice_seen(texts: DataFrame, min_chars: int) -> np.ndarray:
         for s, seen in filters.items():
             yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([np.packbits(seen[1], bitorder="little").tobytes()])], names=["slice", "bits"])
 
-    slices = 1 << (FILTER_BITS - SLICE_BITS)
+    slices = 1 << (size - SLICE_BITS)
     sent = texts.mapInArrow(fill, "slice int, once binary, twice binary")
     merged = sent.repartition(slices, "slice").mapInArrow(merge, "slice int, bits binary").toArrow()
-    out = np.zeros((slices, 1 << (SLICE_BITS - 3)), np.uint8)  # its size is fixed by FILTER_BITS
+    out = np.zeros((slices, 1 << (SLICE_BITS - 3)), np.uint8)  # at most 2 ** MOST_BITS bits
     for s, bits in zip(merged.column("slice").to_pylist(), merged.column("bits").to_pylist()):
         out[s] = np.frombuffer(bits, np.uint8)
     return out.ravel()
@@ -104,7 +110,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_c
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2: the filters only tell repeated lines")
     texts = id_and_text(docs, id_col, text_col)
-    sent = docs.sparkSession.sparkContext.broadcast(twice_seen(texts, min_chars))
+    size = filter_bits(texts, min_chars)
+    sent = docs.sparkSession.sparkContext.broadcast(twice_seen(texts, min_chars, size))
 
     def suspect(batches):
         bits = sent.value
@@ -113,7 +120,7 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_c
             for at in range(0, batch.num_rows, 256):
                 for i, text in enumerate(column.slice(at, 256).to_pylist(), at):
                     keys = set(line_keys(text, min_chars))
-                    where = np.array(_positions(keys), np.int64)
+                    where = np.array(_positions(keys, size), np.int64)
                     found = bits[where >> 3] >> (where & 7).astype(np.uint8) & 1
                     lines += [_digest(k) for k, hit in zip(keys, found.tolist()) if hit]
                     rows += [i] * int(found.sum())
@@ -135,20 +142,22 @@ def drop_repeated_lines(
     Lines are compared without white space at their ends and with A-Z in lower
     case; shorter ones than ``min_chars`` characters stay.  The other lines keep
     their order and form.  A null text stays null and has one empty line.  Rows
-    that share an id lose the same lines.  Columns stay as they are; ``counts``
+    that share an id lose the same lines.  An empty table stays empty.  Columns stay as they are; ``counts``
     names two further ones, for the number of lines before and of those dropped.
     """
     drops = repeated_lines(docs, min_docs, min_chars, id_col, text_col)
-    drops = drops.groupBy("doc_id").agg(F.collect_set("line").alias("_dropped_lines")).withColumnRenamed("doc_id", "_dropping_id")
-    joined = docs.join(drops, docs[id_col] == drops["_dropping_id"], "left").drop("_dropping_id")
-    names = [c for c in joined.columns if c != "_dropped_lines"]
+    prefix = "_" * max(map(len, docs.columns))  # so that no column of the input has these names
+    dropping, lines_of = prefix + "dropping_id", prefix + "dropped_lines"
+    drops = drops.groupBy(F.col("doc_id").alias(dropping)).agg(F.collect_set("line").alias(lines_of))
+    joined = docs.join(drops, docs[id_col] == drops[dropping], "left").drop(dropping)
+    names = docs.columns
 
     def rewrite(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts, before, gone = part.column(text_col).to_pylist(), [], []
-                for i, dropped in enumerate(part.column("_dropped_lines").to_pylist()):
+                for i, dropped in enumerate(part.column(lines_of).to_pylist()):
                     lines = (texts[i] or "").split("\n")
                     before.append(len(lines))
                     if dropped:

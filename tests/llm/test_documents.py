@@ -16,7 +16,7 @@ from prepaylens.llm.decontaminate import drop_contaminated, find_benchmark_items
 from prepaylens.llm.graph import connected_components
 from prepaylens.llm.language import fit_languages, identify_languages, keep_recognised
 from prepaylens.llm.licenses import scan_licenses
-from prepaylens.llm.line_dedup import drop_repeated_lines
+from prepaylens.llm.line_dedup import drop_repeated_lines, filter_bits
 from prepaylens.llm.packing import first_fit_decreasing, pack_documents
 from prepaylens.llm.sharding import near_equal, shard_documents
 from prepaylens.llm.simhash import drop_near_duplicates, near_duplicates
@@ -61,6 +61,21 @@ def test_repeated_lines_stay_in_the_last_document_only(named):
     assert got[0].text is None and got[8].gone == 0 and got[6].text == ""
 
 
+def test_lines_are_dropped_beside_columns_of_any_name(spark):
+    shared = "a line that three documents share"
+    rows = [(i, f"{shared}\nown line {i}", "kept", i) for i in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _dropped_lines string, _dropping_id long")
+    got = sorted(map(tuple, drop_repeated_lines(df).collect()))
+    assert got == [(0, "own line 0", "kept", 0), (1, "own line 1", "kept", 1), rows[2]]
+
+
+def test_line_filters_grow_with_the_texts(spark):
+    def bits(size):
+        return filter_bits(spark.createDataFrame([(bytearray(size),)], "text binary"), 20)
+
+    assert [bits(n) for n in (0, 20_000_000, 40_000_000)] == [23, 23, 24]
+
+
 def test_rows_without_id_keep_their_lines_but_count(docs):
     rows = drop_repeated_lines(docs, min_docs=4).collect()
     assert {r.text for r in rows if r.doc_id is None} == {SHARED}
