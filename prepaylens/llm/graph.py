@@ -4,7 +4,9 @@ Each round every node first links its larger neighbours to the smallest node it
 knows, then its smaller ones.  Both keep components as they are and shorten
 paths, until every component is a star around its smallest node; the number of
 rounds grows with the logarithm of the longest path.  A node's many neighbours
-are never gathered in one place: minima are aggregated, and joins may split them.
+are never gathered in one place: minima are aggregated and stored before they are
+joined, as Spark can split a hot key only in a join that doesn't follow an
+aggregate on the same key.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepaylens.llm.common import stored
 from prepaylens.session import cut_lineage
 
 
 def _star(links: DataFrame) -> DataFrame:
     """Link each node's neighbours in (node, other) to the smallest of them and itself."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
-    return links.join(least.select("node", F.least("node", "least").alias("least")), "node")
+    return links.join(stored(least.select("node", F.least("node", "least").alias("least")), "least-neighbours"), "node")
 
 
 def _rooted(links: DataFrame) -> DataFrame:
@@ -39,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         before = state
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
-        larger = _rooted(_star(both).where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")))
+        larger = _star(both).where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+        larger = stored(_rooted(larger), "larger-neighbours")
         smaller = _star(larger.select(F.col("high").alias("node"), F.col("low").alias("other")))
         smaller = smaller.select(F.col("other").alias("high"), F.col("least").alias("low")).union(smaller.select("node", "least"))
         edges = cut_lineage(_rooted(smaller))
