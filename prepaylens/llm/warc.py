@@ -135,7 +135,9 @@ def revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """(url_key, page_id, refers_to) of pages whose payload equals that of a page with a smaller id."""
     large = pages.where((F.octet_length("payload") >= min_bytes) & F.col("page_id").isNotNull()).select("url_key", "page_id", "url", F.sha2("payload", 256).alias("digest"))
     first = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("refers_to"), F.count(F.lit(1)).alias("copies"))
-    found = large.join(first.where("copies > 1"), "digest").where("page_id <> refers_to.page_id")
+    # Stored apart from the count, so that the join may split a payload that very many pages share.
+    shared = stored(first.where("copies > 1").select("digest", "refers_to"), "shared-payloads")
+    found = large.join(shared, "digest").where("page_id <> refers_to.page_id")
     return found.select("url_key", "page_id", "refers_to").distinct()
 
 
