@@ -1,6 +1,7 @@
 """Model operators on small made-up panels."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from prepaylens.operators.features import NUMERIC_FEATURES
@@ -8,9 +9,11 @@ from prepaylens.operators.model import (
     LinearScorer,
     category_levels,
     class_weights,
+    coded_terms,
     design_columns,
     dummy_levels,
     fit_logit,
+    newton_terms,
     rank_weights,
     score_rows,
     scorer_from_table,
@@ -109,3 +112,24 @@ def test_split_and_class_weights(spark):
     cw = {r["y_next"]: r["weight"] for r in class_weights(panel).collect()}
     counts = {r["y_next"]: r["count"] for r in panel.groupBy("y_next").count().collect()}
     assert abs(cw[1] - 1200 / (2 * counts[1])) < 1e-12
+
+
+def test_sums_by_code_equal_dense_products():
+    rng, sizes = np.random.default_rng(3), [4, 0, 2]
+    n, m, k = 500, 3, 3 + 6 + 1
+    x, y = rng.normal(size=(m, n)), (rng.random(n) < 0.2).astype(float)
+    codes = [rng.integers(0, size + 1, n) for size in sizes]
+    dummies = [code[:, None] == np.arange(1, size + 1) for code, size in zip(codes, sizes)]
+    dense = np.hstack([x.T, *dummies, np.ones((n, 1))])
+    beta = rng.normal(size=k)
+    want = newton_terms(dense, y, beta, 3.0, 0.6)
+    assert np.allclose(coded_terms(x, codes, sizes, y, beta, 3.0, 0.6), want, rtol=1e-10)
+
+
+def test_score_looks_levels_up_instead_of_testing_each(spark):
+    terms = tuple((f"state_{s}", 0.1 * i, 0.2, 0.5) for i, s in enumerate(["AK", "AL", "CA", "TX"]))
+    rows = spark.createDataFrame([("CA",), ("NY",), (None,)], "state string")
+    scored = rows.select(LinearScorer(1.0, terms).linear().alias("z"))
+    rest = 1.0 - sum(0.1 * i * 0.2 / 0.5 for i in range(4))
+    assert [r["z"] for r in scored.collect()] == pytest.approx([rest + 0.4, rest, rest])
+    assert "CASE" not in scored._jdf.queryExecution().executedPlan().toString()
