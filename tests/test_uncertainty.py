@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prepaylens.operators.uncertainty import draw_weights, drawn_auc, drawn_pool_correlation, spread
+from prepaylens.operators.uncertainty import COUNTS, DRAWS as ALL_DRAWS, POISSON, SLICE_ROWS, draw_weights, drawn_auc, drawn_pool_correlation, spread
 from prepaylens.plans.model import accuracy_uncertainty
 
 DRAWS = 12
@@ -33,6 +33,15 @@ def test_weights_are_poisson_counts():
     assert abs(np.corrcoef(w.T) - np.eye(20)).max() < 0.04
 
 
+def test_counts_are_looked_up_and_searched_only_at_their_bounds():
+    chance = np.arange(2**16) / 2**16
+    plain = np.searchsorted(POISSON, chance, side="right"), np.searchsorted(POISSON, chance + 2.0**-16 - 2.0**-53, side="right")
+    known = plain[0] == plain[1]
+    assert (COUNTS[known] == plain[0][known]).all() and np.isnan(COUNTS[~known]).all()
+    assert 0 < (~known).sum() <= len(POISSON)
+    assert SLICE_ROWS * ALL_DRAWS * 8 <= 2**20  # bytes of weights at a time
+
+
 def test_auc_of_every_draw(spark, scored):
     _, p, y, w = arrays(scored)
     beats = (p[:, None] > p) + 0.5 * (p[:, None] == p)
