@@ -2,14 +2,25 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from prepaylens.operators.curves import roc_auc
 from prepaylens.operators.market import rate_lookup
-from prepaylens.operators.model import LinearScorer, dummy_levels, fit_logit, numeric_columns, score_rows
+from prepaylens.operators.model import (
+    LinearScorer,
+    coded_terms,
+    dummy_levels,
+    fit_logit,
+    newton_terms,
+    numeric_columns,
+    score_rows,
+    split_terms,
+    with_ones,
+)
 from prepaylens.operators.scenarios import shocked_pools
-from prepaylens.operators.walk_forward import walk_forward
+from prepaylens.operators.walk_forward import MonthFit, walk_forward
 from prepaylens.plans import model
 from prepaylens.plans.panel import build_panel, prepared_panel
 from prepaylens.sources.tables import loan_months, market_rates
@@ -34,6 +45,20 @@ def test_each_month_equals_a_single_fit_on_the_months_before(spark, panel, sf_sm
         assert (got[month]["n_test"], got[month]["test_events"]) == (exp["n_pos"] + exp["n_neg"], exp["n_pos"])
 
 
+def test_sums_by_code_equal_those_of_a_months_own_columns():
+    draw = np.random.default_rng(3)
+    x, y, sizes = draw.normal(5.0, 2.0, (2, 300)), draw.integers(0, 2, 300).astype(float), [3, 2]
+    codes = [draw.integers(0, size + 1, 300) for size in sizes]
+    raw = np.hstack([x.T, *[code[:, None] == np.arange(1, size + 1) for code, size in zip(codes, sizes)]])
+    used = [0, 1, 3, 6]  # one dummy per category; the other levels weren't seen or are the first
+    fit = MonthFit(0, used, raw[:, used].mean(axis=0), raw[:, used].std(axis=0), 3.0, 0.6)
+    beta, scaling = draw.normal(size=5), fit.scaling(2, sizes)
+    own = (x - fit.center[:2, None]) / fit.scale[:2, None]
+    g, h, loss = split_terms(coded_terms(own, codes, sizes, y, scaling @ beta, 3.0, 0.6), len(scaling))
+    want = newton_terms(with_ones(raw[:, used], fit.center, fit.scale), y, beta, 3.0, 0.6)
+    assert np.concatenate([scaling.T @ g, (scaling.T @ h @ scaling).ravel(), [loss]]) == pytest.approx(want, abs=1e-9)
+
+
 def test_later_months_do_not_change_earlier_results(panel):
     # Made-up later rows: a new state that sorts first, and every label turned round.
     until = panel.where("year_month <= '2023-03'")
