@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from prepaylens.plans.actual import actual_pool_table
@@ -10,7 +11,7 @@ from prepaylens.sources.tables import loan_months, tape_lines
 from prepaylens.sources.tape import parse_tape_lines
 from prepaylens.streaming.counts import stream_quarter_row_counts
 from prepaylens.streaming.ingest import stream_tape_ingest
-from prepaylens.streaming.loans import pool_shares, stream_loan_pools
+from prepaylens.streaming.loans import HISTORY, LoanHistory, pool_shares, stream_loan_pools
 from prepaylens.streaming.pools import stream_actual_pool_cpr
 
 
@@ -55,6 +56,31 @@ def test_share_of_one_loan_in_the_pools():
     assert pool_shares([]) == {}
 
 
+def test_loans_of_a_group_share_one_state():
+    class Value:
+        stored, stores = None, 0
+
+        def get(self):
+            return self.stored
+
+        def update(self, value):
+            self.stored, self.stores = value, self.stores + 1
+
+    def arrive(*rows):
+        frame = pd.DataFrame([(0, *r) for r in rows], columns=["loan_group", *HISTORY.names])
+        return sorted(row for found in loans.handleInputRows((0,), iter([frame]), None) for row in found.itertuples(index=False, name=None))
+
+    loans = LoanHistory()
+    loans.state = Value()
+    a, b = ("A", 1, 10, "a", 5.0, 0), ("B", 1, 10, "a", 5.0, 0)
+    assert arrive(a, b, a, ("A", 2, None, None, None, 0)) == [(10, 5.0, 2, 0)]
+    assert loans.state.stores == 1
+    # A prepays in month 11, which labels its month 10; B's row is known.
+    assert arrive(b, ("A", 3, 11, "b", 5.0, 1)) == [(10, 5.0, -1, 0), (10, 5.0, 1, 1), (11, 5.0, 1, 0)]
+    assert arrive(a, b) == []
+    assert loans.state.stores == 2
+
+
 def test_quarter_counts_after_restart(spark, sf_small):
     root = tempfile.mkdtemp(prefix="stream-counts-")
     src = os.path.join(root, "in")
