@@ -18,6 +18,7 @@ phrases be counted.
 
 from __future__ import annotations
 
+import zlib
 from itertools import compress
 
 import numpy as np
@@ -57,8 +58,9 @@ LOT = 4_000_000
 #: ``phrase`` is null for phrases that are counted by their key only.
 COUNTS = "key long, lang string, phrase string, n long"
 
-#: On their way, such phrases are packed: the keys of one lot, less the lot's number, and their counts.
-SENT = f"lot int, keys binary, counts binary, {COUNTS}"
+#: On their way, the phrases of one lot are packed: their keys, less the lot's number, or a language's
+#: phrases by their words, and their counts.  A row for each would take several times the room.
+SENT = "lot int, lang string, phrases binary, keys binary, counts binary"
 
 #: Parts in which a language's phrases are ranked before the best of each part meet.
 PARTS = 64
@@ -181,13 +183,52 @@ def _count(lang: str, ids: np.ndarray, words: list[bytes], longest: int, held: P
         names, seen = inverse.astype(np.int64), flags[1, at[first]] & flags[1, at[first] + 1]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed byte by byte, as the high bytes of sorted or small numbers hardly vary."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
+def _by_lot(keys: np.ndarray, n: np.ndarray, within: int, lang: str | None = None, phrases: pa.Array | None = None) -> pa.RecordBatch:
+    """Counted phrases as ``SENT`` rows, one per lot: by their words if ``phrases`` are given, else by key."""
+    order = np.argsort(keys if phrases is None else keys >> within, kind="stable")
+    lots, keys, n = keys[order] >> within, keys[order] & ((1 << within) - 1), n[order]
+    starts = np.flatnonzero(np.diff(lots, prepend=-1))
+    parts = [slice(a, b) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(lots)])]
+    texts = packed = pa.nulls(len(parts), pa.binary())
+    if phrases is None:
+        packed = pa.array([_packed(keys[part]) for part in parts], pa.binary())
+    else:
+        lists = pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(lots)], pa.int32()), phrases.take(pa.array(order)))
+        texts = pa.array([zlib.compress(text.encode(), 1) for text in pc.binary_join(lists, "\n").to_pylist()], pa.binary())
+    counts = pa.array([_packed(n[part]) for part in parts], pa.binary())
+    columns = [pa.array(lots[starts], pa.int32()), pa.array([lang] * len(parts), pa.string()), texts, packed, counts]
+    return pa.RecordBatch.from_arrays(columns, names=["lot", "lang", "phrases", "keys", "counts"])
+
+
+def _keys(langs: pa.Array, phrases: pa.Array) -> np.ndarray:
+    """The keys that ``_count`` gives to phrases."""
+    words = pc.split_pattern(phrases, " ")
+    length, hashes = pc.list_value_length(words).to_numpy(), _hashed(words.flatten().to_pylist())
+    first, here = np.cumsum(length) - length, _hashed(langs.to_pylist())
+    for k in range(length.max(initial=0)):
+        longer = length > k
+        here[longer] = _longer(here[longer], hashes[first[longer] + k])
+    return (here >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+
+
 def count_phrases(docs: DataFrame, longest: int, what: str, least: int, held: PhraseFilter, before: PhraseFilter | None = None) -> DataFrame:
     """(key, lang, phrase, n) of phrases that occur ``least`` times, over (lang, text as bytes) rows.
 
     See ``_count`` for what is counted.  An empty phrase has the number of words.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    within = KEY_BITS - min(24, max(10, (size // 6 // LOT).bit_length()))  # bits of a key within its lot
+    lots = (size // 6 // LOT).bit_length()
+    # Bits of a key within its lot.  Fewer lots do for phrases by their words, which compress better together.
+    within, within_named = (KEY_BITS - min(24, max(least_bits, lots)) for least_bits in (10, 7))
     sent = docs.sparkSession.sparkContext.broadcast((held, before))
 
     def run(batches):
@@ -196,25 +237,23 @@ def count_phrases(docs: DataFrame, longest: int, what: str, least: int, held: Ph
         known, size = Numbers({BREAK: -1}), 0
 
         def flush():
-            words = list(known)[1:]
+            words, by_key = list(known)[1:], []
             for lang, parts in waiting.items():
                 ids, used = np.concatenate(parts), np.zeros(len(words) + 1, bool)
                 used[ids] = True  # -1 is the last place
                 renumbered = np.append(np.cumsum(used[:-1]) - 1, -1)
                 own = list(compress(words, used.tolist()))
+                named = []
                 for keys, phrases, n in _count(lang, renumbered[ids], own, longest, held, before, what):
-                    lots = keys >> within
                     if phrases is None:
-                        order = np.argsort(keys)
-                        lots, keys, n = lots[order], keys[order] & ((1 << within) - 1), n[order]
-                        starts = np.flatnonzero(np.diff(lots, prepend=-1))
-                        parts = [slice(a, b) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(lots)])]
-                        packed = [pa.array([column[part].astype("<u4").tobytes() for part in parts], pa.binary()) for column in (keys, n)]
-                        columns = [pa.array(lots[starts], pa.int32()), *packed, *(pa.nulls(len(starts), t) for t in kinds)]
+                        by_key.append((keys, n))
                     else:
-                        columns = [pa.array(lots, pa.int32()), *[pa.nulls(len(n), pa.binary())] * 2]
-                        columns += [pa.array(keys), pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lot", "keys", "counts", *names])
+                        named.append((keys, n, phrases))
+                if named:
+                    keys, n, phrases = zip(*named)
+                    yield _by_lot(np.concatenate(keys), np.concatenate(n), within_named, lang, pa.concat_arrays(phrases))
+            if by_key:
+                yield _by_lot(*map(np.concatenate, zip(*by_key)), within)
 
         for batch in batches:
             langs = batch.column("lang").to_pylist()
@@ -228,34 +267,38 @@ def count_phrases(docs: DataFrame, longest: int, what: str, least: int, held: Ph
         yield from flush()
 
     def merge(batches):
-        """Sums each lot's packed phrases, and passes the others on."""
-        lot, keys, counts = -1, [], []
+        """Sums each lot's phrases."""
+        lot, by_key, named = -1, [], []
 
         def summed():
-            every, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
-            often = n >= least
-            columns = [pa.array((lot << within) + every[often].astype(np.int64)), *[pa.nulls(int(often.sum()), pa.string())] * 2, pa.array(n[often])]
-            return pa.RecordBatch.from_arrays(columns, names=names)
+            if by_key:
+                keys, counts = map(np.concatenate, zip(*by_key))
+                every, inverse = np.unique(keys, return_inverse=True)
+                n = np.bincount(inverse, counts).astype(np.int64)
+                often = n >= least
+                nothing = pa.nulls(int(often.sum()), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array((lot << within) + every[often].astype(np.int64)), nothing, nothing, pa.array(n[often])], names=names)
+            if named:
+                table = pa.concat_tables(named).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+                table = table.filter((pc.field("n_sum") >= least) | (pc.field("phrase") == ""))
+                lang, phrase, n = (table.column(c).combine_chunks() for c in ("lang", "phrase", "n_sum"))
+                yield pa.RecordBatch.from_arrays([pa.array(_keys(lang, phrase)), lang, phrase, n], names=names)
 
         for batch in batches:
-            named = batch.filter(batch.column("key").is_valid())
-            yield pa.RecordBatch.from_arrays([named.column(c) for c in names], names=names)
-            packed = batch.filter(batch.column("key").is_null())
-            for here, some, n in zip(*(packed.column(c).to_pylist() for c in ("lot", "keys", "counts"))):
-                if here != lot and keys:
-                    yield summed()
-                    keys, counts = [], []
-                lot = here
-                keys.append(np.frombuffer(some, "<u4"))
-                counts.append(np.frombuffer(n, "<u4"))
-        if keys:
-            yield summed()
-
-    names, kinds = ["key", "lang", "phrase", "n"], [pa.int64(), pa.string(), pa.string(), pa.int64()]
-    counts = docs.mapInArrow(run, SENT).repartition("lot").sortWithinPartitions("lot").mapInArrow(merge, COUNTS)
-    counts = counts.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
+            for here, lang, phrases, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if here != lot:
+                    yield from summed()
+                    lot, by_key, named = here, [], []
+                n = _unpacked(counts)
+                if phrases is None:
+                    by_key.append((_unpacked(keys), n))
+                else:
+                    texts = pa.array(zlib.decompress(phrases).decode().split("\n"), pa.string())
+                    named.append(pa.table([pa.array([lang] * len(n), pa.string()), texts, pa.array(n.astype(np.int64))], names=names[1:]))
+        yield from summed()
+
+    names = ["key", "lang", "phrase", "n"]
+    return docs.mapInArrow(run, SENT).repartition("lot").sortWithinPartitions("lot").mapInArrow(merge, COUNTS)
 
 
 def _proposals(docs: DataFrame, longest: int, least: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """Periodic runs, source mixes and collocations against plain Python, on small made-up tables."""
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from prepaylens.llm import phrases
@@ -154,5 +156,13 @@ def test_filter_that_always_says_yes_changes_nothing(spark, spoken, monkeypatch)
     assert sorted(map(tuple, collocations(frequent_phrases(docs, 10), 100).collect())) == expected
 
 
+def test_phrases_of_a_lot_share_a_row():
+    keys, n = np.array([5, 1 << 32 | 7, 3, 9 << 32]), np.array([1, 2, 4, 70_000])
+    by_key = phrases._by_lot(keys, n, 32).to_pylist()
+    assert [(r["lot"], phrases._unpacked(r["keys"]).tolist(), phrases._unpacked(r["counts"]).tolist()) for r in by_key] == [(0, [3, 5], [4, 1]), (1, [7], [2]), (9, [0], [70_000])]
+    named = phrases._by_lot(keys, n, 32, "en", pa.array(["to be", "é", "", "or"])).to_pylist()
+    assert [(r["lot"], r["lang"], zlib.decompress(r["phrases"]).decode()) for r in named] == [(0, "en", "to be\n"), (1, "en", "é"), (9, "en", "or")]
+
+
 def test_no_documents_have_no_collocations(spark, spoken):
     assert collocations(frequent_phrases(table(spark, spoken).limit(0))).count() == 0
